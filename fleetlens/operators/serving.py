@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.money import currency
 from fleetlens.schemas import METRIC_COLUMNS
+from fleetlens.sources.tables import checkpoint_root
 
 
 class ReportNotFound(LookupError):
@@ -31,6 +32,7 @@ def number_all(df: DataFrame, order: list[Column], name: str = "row_no") -> Data
     position inside the partition. The window that turns counts into offsets sees one row
     per partition.
     """
+    checkpoint_root(df.sparkSession)
     sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
     pid = F.spark_partition_id()
     tagged = sorted_df.withColumns({"_pid": pid, "_mono": F.monotonically_increasing_id()})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,17 +37,28 @@ def read_jdbc(spark: SparkSession, url: str, table: str, *, partition_column: st
     return reader.load()
 
 
-def workspace(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the cluster's shared checkpoint folder.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for stored tables and checkpoints: ``spark.checkpoint.dir``.
 
-    The root is ``spark.checkpoint.dir`` (or the context's checkpoint directory). Jobs that
-    store tables or keep streaming checkpoints write only below the folder returned here.
+    On a cluster the setting must name a shared file system. Only a local-mode session
+    with no setting gets a fresh folder of its own, which is then recorded in the session.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a shared folder: jobs keep stored tables and "
-            "streaming checkpoints there")
-    return os.path.join(root, f"{job}-{uuid.uuid4().hex[:12]}")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a shared folder: jobs keep stored tables and "
+                "streaming checkpoints there")
+        root = tempfile.mkdtemp(prefix="fleetlens-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
+def workspace(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` under the shared checkpoint folder.
+
+    Jobs that store tables or keep streaming checkpoints write only below this folder.
+    """
+    return os.path.join(checkpoint_root(spark), f"{job}-{uuid.uuid4().hex[:12]}")
