@@ -42,17 +42,25 @@ def typed_field(value: Column, kind: str) -> Column:
     return F.when(ok, F.try_variant_get(value, "$", target))
 
 
-def decode_object(text: Column, fields: list[tuple[str, str]]) -> Column:
-    """Parse ``text`` as one JSON object and return a struct of typed fields.
+def parse_object(text: Column, fields: list[tuple[str, str]]) -> Column:
+    """Parse ``text`` once into a struct of VARIANT fields plus the corrupt-record marker.
 
-    The struct also carries ``is_object``: false when the text is null, empty, not valid
-    JSON or valid JSON that is not an object. Non-objects give all fields null.
+    Select the result into its own column and pass that column to :func:`object_columns`,
+    so the parse runs once per row however many fields are read from it.
     """
     schema = ", ".join(f"`{name}` variant" for name, _ in fields) + f", {CORRUPT} string"
-    parsed = F.from_json(text, schema)
+    return F.from_json(text, schema)
+
+
+def object_columns(parsed: Column, fields: list[tuple[str, str]]) -> list[Column]:
+    """``is_object`` and the typed fields of a column produced by :func:`parse_object`.
+
+    ``is_object`` is false when the text was null, empty, not valid JSON or valid JSON that
+    is not an object; such rows get all fields null.
+    """
     is_object = parsed.isNotNull() & parsed[CORRUPT].isNull()
     cols = [F.when(is_object, typed_field(parsed[name], kind)).alias(name) for name, kind in fields]
-    return F.struct(is_object.alias("is_object"), *cols)
+    return [is_object.alias("is_object"), *cols]
 
 
 def decode_array(text: Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.json_fields import decode_object
+from fleetlens.functions.json_fields import object_columns, parse_object
 from fleetlens.functions.time import event_time
 from fleetlens.schemas import ARCHIVE_FIELDS, COST_FIELDS, TELEMETRY_FIELDS
 
@@ -28,10 +28,6 @@ def from_kafka(messages: DataFrame) -> DataFrame:
     )
 
 
-def _decoded(payload: Column):
-    return decode_object(payload, TELEMETRY_FIELDS)
-
-
 def decode_telemetry(feed: DataFrame, keep_payload: bool = False) -> DataFrame:
     """One row per message with the twelve typed telemetry fields and ``event_time``.
 
@@ -39,12 +35,11 @@ def decode_telemetry(feed: DataFrame, keep_payload: bool = False) -> DataFrame:
     their JSON type matches; a payload that is not a JSON object gives all fields null and
     ``is_object`` false. ``event_time`` is the epoch timestamp rounded to the microsecond.
     """
-    d = F.col("_m")
     keep = FEED_KEYS + (["payload"] if keep_payload else [])
-    fields = [d[name].alias(name) for name, _ in TELEMETRY_FIELDS]
-    return (feed.select(*keep, _decoded(F.col("payload")).alias("_m"))
-            .select(*keep, *fields, event_time(d["timestamp"]).alias("event_time"),
-                    d["is_object"].alias("is_object")))
+    parsed = feed.select(*keep, parse_object(F.col("payload"), TELEMETRY_FIELDS).alias("_p"))
+    typed = parsed.select(*keep, *object_columns(F.col("_p"), TELEMETRY_FIELDS))
+    return typed.select(*keep, *[name for name, _ in TELEMETRY_FIELDS],
+                        event_time(F.col("timestamp")).alias("event_time"), "is_object")
 
 
 def decoded_columns() -> list[str]:
@@ -82,11 +77,10 @@ def archive_rows(decoded: DataFrame) -> DataFrame:
 
 def decode_costs(messages: DataFrame) -> DataFrame:
     """Cost records from the cost topic: one row per message whose payload is a JSON object."""
-    d = F.col("_m")
-    return (messages.select("ingest_id", "broker_ts",
-                            decode_object(F.col("payload"), COST_FIELDS).alias("_m"))
-            .filter(d["is_object"])
-            .select("ingest_id", "broker_ts", *[d[n].alias(n) for n, _ in COST_FIELDS]))
+    parsed = messages.select("ingest_id", "broker_ts", parse_object(F.col("payload"), COST_FIELDS).alias("_p"))
+    return (parsed.select("ingest_id", "broker_ts", *object_columns(F.col("_p"), COST_FIELDS))
+            .filter(F.col("is_object"))
+            .select("ingest_id", "broker_ts", *[n for n, _ in COST_FIELDS]))
 
 
 def encode_telemetry(rows: DataFrame) -> DataFrame:
