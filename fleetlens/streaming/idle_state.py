@@ -78,13 +78,16 @@ def idle_alert_state_fn(threshold_s: float):
             p_us, p_id, p_idle = list(p_us or []), list(p_id or []), list(p_idle or [])
         else:
             run_start, alerted, p_us, p_id, p_idle = NO_RUN, False, [], [], []
+        wm_us = state.getCurrentWatermarkMs() * 1000
         frames = [b for b in batches if len(b)]
         if frames:
             new = pd.concat(frames)
+            # Rows behind the watermark are later than the allowance: their place in the
+            # already finalized sequence is gone, so they are ignored.
+            new = new[new["_us"] >= wm_us]
             p_us += new["_us"].astype("int64").tolist()
             p_id += new["ingest_id"].astype("int64").tolist()
             p_idle += (new["status"] == "idle").fillna(False).astype(bool).tolist()
-        wm_us = state.getCurrentWatermarkMs() * 1000
         us_arr, id_arr, idle_arr = np.array(p_us, dtype="int64"), np.array(p_id, dtype="int64"), \
             np.array(p_idle, dtype=bool)
         order = np.lexsort((id_arr, us_arr))
