@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.money import money_to_double, to_money
 from fleetlens.functions.time import MICROS, epoch_micros
 
-# Relative standard error of the sketches used by approx=True (the contract bound is 5%).
+# Relative standard error of the sketches used by approx=True (the promised bound is 5%).
 APPROX_RSD = 0.02
 
 
