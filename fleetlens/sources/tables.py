@@ -41,7 +41,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for stored tables and checkpoints: ``spark.checkpoint.dir``.
 
     On a cluster the setting must name a shared file system. Only a local-mode session
-    with no setting gets a fresh folder of its own, which is then recorded in the session.
+    with no setting gets a fresh folder of its own, set as the context's checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
@@ -50,7 +50,7 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "set spark.checkpoint.dir to a shared folder: jobs keep stored tables and "
                 "streaming checkpoints there")
         root = tempfile.mkdtemp(prefix="fleetlens-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
