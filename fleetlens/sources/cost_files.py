@@ -54,8 +54,10 @@ def parse_cost_files(files: DataFrame, keep: tuple[str, ...] = ()) -> tuple[Data
     parsed = files.select("file_name", *keep, "body", decode_array(F.col("body")).alias("_arr"))
     rejected = (parsed.filter(F.col("_arr").isNull())
                 .select("file_name", *keep, F.lit("not_a_json_array").alias("reason")))
-    elements = parsed.select("file_name", *keep, F.posexplode("_arr").alias("record_no", "_e"))
-    records = (elements.filter(is_json_object(F.col("_e")))
+    # posexplode_outer keeps the optimizer from re-parsing the body for an inferred
+    # "array not empty" filter; the empty and null rows it adds are dropped just below.
+    elements = parsed.select("file_name", *keep, F.posexplode_outer("_arr").alias("record_no", "_e"))
+    records = (elements.filter(F.col("_e").isNotNull() & is_json_object(F.col("_e")))
                .select("file_name", file_day(F.col("file_name")).alias("file_day"),
                        F.col("record_no").cast("int").alias("record_no"), *keep,
                        *object_fields(F.col("_e"), COST_FIELDS)))
