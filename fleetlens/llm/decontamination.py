@@ -104,12 +104,13 @@ def _covered(spans: Column) -> Column:
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
-    """``doc_id, n_words, n_hit, items`` for every row of ``docs(doc_id, text)``.
+    """``doc_id, n_words, n_hit, items, row_key`` for every row of ``docs(doc_id, text)``.
 
     ``n_hit`` counts the document words inside an occurrence of a benchmark window, ``items``
     holds the item_ids (as sorted strings) with such windows. Null and wordless texts have zero
     words and no hits; wordless items match nothing; an item without an item_id hits words but
-    is not listed. Repeated rows come out repeated, with equal results. Other columns are ignored.
+    is not listed. Repeated rows come out repeated, with equal results; ``row_key`` is the XXH64 of
+    doc_id and text. Other columns are ignored.
     """
     spark = docs.sparkSession
     folder = workspace(spark, "decontamination")
@@ -166,4 +167,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10)
                 F.sort_array(F.collect_set("item_id")).alias("items")))
     return probed.select("doc_id", "row_key", "n_words").join(hits, "row_key", "left").select(
         "doc_id", "n_words", F.coalesce(_covered(F.col("spans")), F.lit(0)).alias("n_hit"),
-        F.coalesce("items", F.array().cast("array<string>")).alias("items"))
+        F.coalesce("items", F.array().cast("array<string>")).alias("items"), "row_key")
+
+
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
+    """``docs`` without the rows that hold a benchmark passage."""
+    hit = contamination(docs, benchmark, window_words).where("n_hit > 0").select(F.col("row_key").alias("_row_key"))
+    return (docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
+            .join(hit, "_row_key", "left_anti").drop("_row_key"))

@@ -153,12 +153,13 @@ def fingerprint_links(prints: DataFrame, max_distance: int = 3) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """``doc_id, fingerprint, component_id`` for every row of ``docs(doc_id, text)``.
+    """``doc_id, fingerprint, component_id, group, row_key`` for every row of ``docs(doc_id, text)``.
 
     ``fingerprint`` is 16 hex digits; ``component_id`` is the smallest doc_id reachable over
     links of at most ``max_distance`` differing bits. Null and wordless texts have fingerprint
     zero and are linked like any other. Repeated rows come out repeated; a null doc_id takes
-    the component of its fingerprint. Other columns are ignored.
+    the component of its fingerprint. ``group`` is one number for each component, also where no
+    row has a doc_id; ``row_key`` is the XXH64 of doc_id and text. Other columns are ignored.
     """
     spark = docs.sparkSession
 
@@ -168,13 +169,27 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
         return pd.Series(np.fromiter(values, np.uint64, len(texts)).view(np.int64))
 
     path = f"{workspace(spark, 'simhash')}/fingerprints"
-    docs.select("doc_id", simhash(F.col("text").cast("binary")).alias("fingerprint")).write.parquet(path)
+    docs.select("doc_id", simhash(F.col("text").cast("binary")).alias("fingerprint"),
+                F.xxhash64("doc_id", "text").alias("row_key")).write.parquet(path)
     prints = spark.read.parquet(path)
     firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     roots = connected_components(fingerprint_links(firsts.select("fingerprint"), max_distance))
     rooted = (firsts.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
               .withColumn("root", F.coalesce("root", "fingerprint")))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    component = rooted.join(smallest, "root").select("fingerprint", "component_id")
+    component = rooted.join(smallest, "root").select("fingerprint", "component_id", F.col("root").alias("group"))
     return prints.join(component, "fingerprint").select(
-        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id",
+        "group", "row_key")
+
+
+def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates, that of the smallest doc_id.
+
+    A row without a doc_id stays only if its group has no other. Repeated rows count as copies.
+    """
+    rank = F.struct(F.isnull("doc_id"), "doc_id", "row_key")
+    chosen = (near_duplicates(docs, shingle_words, max_distance)
+              .groupBy("group").agg(F.min(rank)["row_key"].alias("_row_key")).select("_row_key"))
+    return (docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
+            .join(chosen, "_row_key", "left_semi").dropDuplicates(["_row_key"]).drop("_row_key"))

@@ -42,7 +42,10 @@ def test_equals_searching_every_window(spark):
     items = [(i, "\n".join(w).upper().replace("É", "é")) for i, w in items] + [(30, None)]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, item_id string")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    out = decontamination.contamination(docs, benchmark)
+    out = decontamination.contamination(docs, benchmark).drop("row_key")
     assert sorted(map(tuple, out.collect()), key=str) == by_search(rows, items)
+    clean = decontamination.without_benchmark(docs, benchmark)
+    assert clean.columns == docs.columns
+    assert sorted((str(r.doc_id) for r in clean.collect())) == sorted(str(i) for i, _, hit, _ in by_search(rows, items) if not hit)
     assert decontamination.contamination(docs.limit(0), benchmark).count() == 0
     assert {r.n_hit for r in decontamination.contamination(docs, benchmark.limit(0)).collect()} == {0}

@@ -75,8 +75,7 @@ def test_near_duplicates_on_odd_rows(spark):
     rows = [(i, t, "x") for i, t in enumerate(texts)] + [(3, "one", "x"), (None, "one", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, fingerprint string")
     out = simhash.near_duplicates(docs)
-    assert out.columns == ["doc_id", "fingerprint", "component_id"]
-    got = out.collect()
+    got = out.select("doc_id", "fingerprint", "component_id").collect()
     assert len(got) == len(rows)
     prints = [simhash.fingerprint(t and t.encode()) for t in texts]
     expected = components_by_pairs(prints, 3)
@@ -84,3 +83,6 @@ def test_near_duplicates_on_odd_rows(spark):
         doc_id = 3 if doc_id is None else doc_id
         assert (int(value, 16), component) == (prints[doc_id], expected[doc_id])
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+    kept = simhash.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(set(expected))
