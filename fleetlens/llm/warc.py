@@ -32,15 +32,20 @@ def with_record_types(pages: DataFrame, min_revisit_bytes: int = 1000) -> DataFr
     Of pages with equal payloads of at least ``min_revisit_bytes`` the largest page_id is kept in
     full; ``refers_to`` is that page_id for all others and null otherwise. Null html is empty.
     """
+    spark = pages.sparkSession
     payload = F.coalesce("html", F.lit("")).cast("binary")
     digested = pages.withColumns({"payload_digest": F.sha1(payload), "payload_bytes": F.length(payload).cast("long")})
-    kept = (pages.select("page_id", F.sha1(payload).alias("payload_digest"), F.length(payload).alias("n"))
-            .where(F.col("n") >= min_revisit_bytes)
-            .groupBy("payload_digest").agg(F.max("page_id").alias("kept_id"), F.count("*").alias("copies"))
-            .where("copies > 1").select("payload_digest", "kept_id"))
-    return (digested.join(kept, "payload_digest", "left")
-            .withColumn("refers_to", F.when(~F.col("page_id").eqNullSafe(F.col("kept_id")), F.col("kept_id")))
-            .drop("kept_id"))
+    # Stored first, so Spark knows its size: a small table is sent to the pages, which then stay
+    # where they are; a large one is joined by a shuffle.
+    path = f"{workspace(spark, 'warc')}/kept"
+    (pages.select("page_id", F.unhex(F.sha1(payload)).alias("_digest"), F.length(payload).alias("n"))
+     .where(F.col("n") >= min_revisit_bytes)
+     .groupBy("_digest").agg(F.max("page_id").alias("_kept_id"), F.count("*").alias("copies"))
+     .where("copies > 1").select("_digest", "_kept_id").write.parquet(path))
+    return (digested.withColumn("_digest", F.unhex("payload_digest"))
+            .join(spark.read.parquet(path), "_digest", "left")
+            .withColumn("refers_to", F.when(~F.col("page_id").eqNullSafe(F.col("_kept_id")), F.col("_kept_id")))
+            .drop("_digest", "_kept_id"))
 
 
 def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z",
