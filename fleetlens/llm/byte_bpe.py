@@ -5,17 +5,17 @@ encoding of their own bytes. So each prefix of a piece of text has one last toke
 follows depends only on the last token that no later byte can change and on the bytes since.
 That pair is the transducer's state. Reading a byte moves to the next state and emits the
 tokens on which all continuations agree; no more bytes stay pending than the longest token
-has. States and transitions are worked out when first met and kept up to a bound, after which
-they are built anew, so memory stays bounded and results do not depend on it.
+has. States and transitions are worked out when first met and kept up to a bound; later ones are
+worked out each time, so memory stays bounded and results do not depend on it.
 """
 
 from __future__ import annotations
 
 import base64
 import codecs
-from collections.abc import Iterable
+import gc
+from array import array
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 # Contractions, words, numbers and other runs with a leading space, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_TRANSITIONS = 400_000
+NEVER = 1 << 30  # above all ranks
+MAX_TRANSITIONS = 300_000
 MAX_PIECES = 200_000
 LONGEST_KEPT_PIECE = 40
 
@@ -39,11 +40,8 @@ class Transducer:
         self.split = regex.compile(pattern).findall
         # Bytes that some longer token starts with.
         self.starts = {t[:n] for t in ranks for n in range(1, len(t))}
-        self.agree: dict[tuple[int, int], bool] = {}
-        self.pieces: dict[str, tuple[int, ...]] = {}
-        self._forget()
-
-    def _forget(self) -> None:
+        self.edges: dict[int, tuple] = {}
+        self.pieces: dict[str, bytes] = {}
         # A state: the last sure token, the bytes since, and each place in them where a coming
         # token may start, with the tokens that lead there.
         start = (-1, b"", ((0, ()),))
@@ -51,30 +49,46 @@ class Transducer:
         self.numbers = {start[:2]: 0}
         self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}
 
-    def _merged(self, data: bytes) -> list[bytes]:
-        """The defining rule, for two tokens' bytes: merge the lowest-ranked pair until none is left."""
-        parts = [data[i:i + 1] for i in range(len(data))]
-        none = len(self.ranks) + 1
-        while len(parts) > 1:
-            found = [self.ranks.get(a + b, none) for a, b in zip(parts, parts[1:])]
-            lowest = min(found)
-            if lowest == none:
-                break
-            at = found.index(lowest)
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+    def _edges(self, token: int) -> tuple[list[tuple[bytes, int]], list[tuple[bytes, int]]]:
+        """The parts that a token's first and last byte belong to while it is merged, in order.
+
+        Each comes with the rank of the merge that ends it; nothing ends the token itself.
+        """
+        known = self.edges.get(token)
+        if known is None:
+            data = self.tokens[token]
+            parts = [data[i:i + 1] for i in range(len(data))]
+            first, last = [], []
+            while len(parts) > 1:
+                found = [self.ranks.get(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+                rank = min(found)
+                at = found.index(rank)
+                if at == 0:
+                    first.append((parts[0], rank))
+                if at == len(parts) - 2:
+                    last.append((parts[-1], rank))
+                parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            known = self.edges[token] = ([*first, (data, NEVER)], [*last, (data, NEVER)])
+        return known
 
     def _neighbours(self, left: int, right: int) -> bool:
-        """Whether two tokens may follow each other in an encoding."""
+        """Whether two tokens may follow each other: no merge across their border comes first."""
         if left < 0:
             return True
-        known = self.agree.get((left, right))
-        if known is None:
-            if len(self.agree) >= MAX_TRANSITIONS:
-                self.agree.clear()
-            a, b = self.tokens[left], self.tokens[right]
-            known = self.agree[left, right] = self._merged(a + b) == [a, b]
-        return known
+        ranks, before, after = self.ranks, self._edges(left)[1], self._edges(right)[0]
+        i = j = 0
+        while True:
+            (a, a_ends), (b, b_ends) = before[i], after[j]
+            across = ranks.get(a + b, NEVER)
+            # Of equal merges the one further left comes first.
+            if across < a_ends and across <= b_ends and across < NEVER:
+                return False
+            if a_ends == b_ends == NEVER:
+                return True
+            if a_ends <= b_ends:
+                i += 1
+            else:
+                j += 1
 
     def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         last, pending, places = self.states[state]
@@ -107,39 +121,43 @@ class Transducer:
 
     def piece(self, text: str) -> tuple[int, ...]:
         """Token ids of one piece, read byte by byte."""
-        if len(self.moves) > MAX_TRANSITIONS:
-            self._forget()
-        state, out, moves = 0, (), self.moves
+        state, out, moves, new = 0, (), self.moves, []
+        known = len(self.states)
         for byte in text.encode():
             key = state << 8 | byte
             move = moves.get(key)
             if move is None:
                 move = moves[key] = self._move(state, byte)
+                new.append(key)
             state, emitted = move
             if emitted:
                 out += emitted
-        return out + self.states[state][2][-1][1]
-
-    def encode(self, text: str) -> list[int]:
+        out += self.states[state][2][-1][1]
+        if new and len(moves) > MAX_TRANSITIONS:  # keep what was met first, most of it is frequent
+            for key in new:
+                del moves[key]
+            for last, pending, _ in self.states[known:]:
+                del self.numbers[last, pending]
+            del self.states[known:]
+        return out
+
+    def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text, each match of the split pattern encoded by itself."""
-        out: list[tuple[int, ...]] = []
-        known = self.pieces
-        for piece in self.split(text):
-            ids = known.get(piece)
-            if ids is None:
-                ids = self.piece(piece)
-                if len(piece) <= LONGEST_KEPT_PIECE:
-                    if len(known) >= MAX_PIECES:
-                        known.clear()
-                    known[piece] = ids
-            out.append(ids)
-        return list(chain.from_iterable(out))
-
-    def decode(self, ids: Iterable[int], step: int = 65_536) -> str:
+        pieces, known = self.split(text), self.pieces
+        found = [known.get(piece) for piece in pieces]
+        if None in found:
+            for i, ids in enumerate(found):
+                if ids is None:
+                    piece = pieces[i]
+                    found[i] = ids = array("i", self.piece(piece)).tobytes()
+                    if len(known) < MAX_PIECES and len(piece) <= LONGEST_KEPT_PIECE:
+                        known[piece] = ids
+        return np.frombuffer(b"".join(found), np.int32)
+
+    def decode(self, ids: np.ndarray, step: int = 65_536) -> str:
         """Text of a token stream. Tokens may end inside a character; its bytes wait for the rest."""
         machine = codecs.getincrementaldecoder("utf-8")("replace")
-        ids = list(ids)
-        text = [machine.decode(b"".join(map(self.tokens.__getitem__, ids[i:i + step])))
+        text = [machine.decode(b"".join(map(self.tokens.__getitem__, ids[i:i + step].tolist())))
                 for i in range(0, len(ids), step)]
         return "".join(text) + machine.decode(b"", True)
 
@@ -159,8 +177,11 @@ def encode_documents(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_PAT
     @F.pandas_udf("array<int>")
     def encode(texts: pd.Series) -> pd.Series:
         machine = transducer(rank_file, pattern)
-        return pd.Series([np.array(machine.encode((t or b"").decode("utf-8", "replace")), np.int32)
-                          for t in texts], dtype=object)
+        gc.disable()  # else it walks over all states again and again
+        try:
+            return pd.Series([machine.encode((t or b"").decode("utf-8", "replace")) for t in texts], dtype=object)
+        finally:
+            gc.enable()
 
     return docs.withColumn("ids", encode(F.col("text").cast("binary")))
 
@@ -170,6 +191,6 @@ def decoded_text(ids: Column, rank_file: bytes) -> Column:
     @F.pandas_udf("string")
     def decode(column: pd.Series) -> pd.Series:
         machine = transducer(rank_file)
-        return pd.Series(["" if x is None else machine.decode(x.tolist()) for x in column], dtype=object)
+        return pd.Series(["" if x is None else machine.decode(x) for x in column], dtype=object)
 
     return decode(ids)

@@ -1,6 +1,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -26,12 +27,12 @@ def test_equals_the_tokenizer_library(rank_file, texts, monkeypatch):
     machine = byte_bpe.transducer(rank_file)
     library = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=machine.ranks, special_tokens={})
     expected = [library.encode_ordinary(t) for t in texts]
-    assert [machine.encode(t) for t in texts] == expected
+    assert [machine.encode(t).tolist() for t in texts] == expected
     # Bounds on what is kept only cost time.
     monkeypatch.setattr(byte_bpe, "MAX_TRANSITIONS", 50)
     monkeypatch.setattr(byte_bpe, "MAX_PIECES", 5)
-    assert [machine.encode(t) for t in texts] == expected
-    assert [machine.decode(ids, step=1) for ids in expected] == texts
+    assert [machine.encode(t).tolist() for t in texts] == expected
+    assert [machine.decode(np.array(ids), step=1) for ids in expected] == texts
 
 
 def test_documents_return_whole(spark, rank_file, texts):

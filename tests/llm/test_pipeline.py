@@ -1,5 +1,6 @@
 import os
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -36,7 +37,7 @@ def test_each_stage_takes_effect(spark, folder):
     assert all(r.n_chars == len(r.text) and r.score == 1.5 and r.ids == "x" for r in rows.values())
     machine = byte_bpe.transducer(queries.rank_file())
     encoded = corpus_pipeline.run(spark, folder).collect()
-    assert {r.doc_id: machine.decode(r.ids) for r in encoded} == {i: r.text for i, r in rows.items()}
+    assert {r.doc_id: machine.decode(np.array(r.ids)) for r in encoded} == {i: r.text for i, r in rows.items()}
 
 
 def test_stages_take_no_documents(spark, folder):
