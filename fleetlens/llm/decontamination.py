@@ -1,10 +1,10 @@
 """Finds benchmark passages in documents by a prefix-filtered set join.
 
 A window of benchmark words is contained in a document only if each of its shingles is, so it
-is enough to join on one: the rarest, counted over all documents. Document shingles that no
-window needs are held back by a fixed-size bitmap before the join; the others take their
-surrounding words along. Joined pairs pass bounds on position and length and are then compared
-word by word.
+is enough to join on one: the rarest. One pass over the documents keeps runs of shingles that a
+fixed-size bitmap knows from the benchmark, if they are long enough for a window. Over these
+runs of all documents shingles are counted and windows joined by their rarest. Joined pairs
+pass bounds on position and length and are then compared word by word.
 """
 
 from __future__ import annotations
@@ -75,25 +75,6 @@ def _marked(bitmap: bytes, hashes: np.ndarray) -> np.ndarray:
     return np.flatnonzero(bits & 1)
 
 
-def shingle_counts(docs: DataFrame, shingles: DataFrame, widths: list[int]) -> DataFrame:
-    """``shingle, count`` over all documents, for the shingles given (and a few others)."""
-    bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(shingles))
-
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            found = [np.zeros(0, np.uint64)]
-            for text in frame["text"]:
-                words = hashing.word_hashes(words_of(text))
-                for width in widths:
-                    hashes = hashing.window_hashes(words, width)
-                    found.append(hashes[_marked(bitmap.value, hashes)])
-            values, counts = np.unique(np.concatenate(found), return_counts=True)
-            yield pd.DataFrame({"shingle": values.view(np.int64), "count": counts})
-
-    return (docs.select(F.col("text").cast("binary").alias("text")).mapInPandas(count, "shingle long, count long")
-            .groupBy("shingle").agg(F.sum("count").alias("count")))
-
-
 def _covered(spans: Column) -> Column:
     """Number of positions in the union of ``(start, stop)`` spans, sorted by start."""
     zero = F.struct(F.lit(0).alias("reach"), F.lit(0).alias("total"))
@@ -115,53 +96,54 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10)
     spark = docs.sparkSession
     folder = workspace(spark, "decontamination")
     benchmark_windows(benchmark, window_words).write.parquet(f"{folder}/windows")
-    windows = spark.read.parquet(f"{folder}/windows")
-    widths = sorted(w for (w,) in windows.select(
-        F.least("size", F.lit(SHINGLE_WORDS))).distinct().collect())  # at most SHINGLE_WORDS values
-
-    # The prefix of a window in order of rarity: its rarest shingle, with its offset.
+    windows = spark.read.parquet(f"{folder}/windows").withColumn("width", F.least("size", F.lit(SHINGLE_WORDS)))
+    # A window's shingles follow each other, so shorter runs of known shingles hold none.
+    shortest = {r["width"]: r["n"] for r in windows.groupBy("width").agg(
+        F.min(F.size("shingles")).alias("n")).collect()}  # SHINGLE_WORDS rows at most
     ordered = windows.select("item_id", "size", "window", F.posexplode("shingles").alias("offset", "shingle"))
-    counts = shingle_counts(docs, ordered.select("shingle"), widths)
-    prefix = (ordered.join(counts, "shingle")  # a shingle in no document rules its windows out
-              .groupBy("item_id", "size", "window")
-              .agg(F.count("*").alias("present"), F.min(F.struct("count", "shingle", "offset")).alias("rarest"))
-              .where(F.col("present") == F.col("size") - F.least("size", F.lit(SHINGLE_WORDS)) + 1)
-              .select("item_id", "size", "window", "rarest.shingle", "rarest.offset"))
-    prefix.write.parquet(f"{folder}/prefix")
-    prefix = spark.read.parquet(f"{folder}/prefix")
-    needed = spark.sparkContext.broadcast(_bitmap(prefix.select("shingle")))
+    known = spark.sparkContext.broadcast(_bitmap(ordered.select("shingle")))
 
     def probe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            sizes, places = [], []
+            sizes, runs = [], []
             for text in frame["text"]:
                 words = words_of(text)
                 hashed = hashing.word_hashes(words)
                 found = []
-                for width in widths:
+                for width, least in shortest.items():
                     hashes = hashing.window_hashes(hashed, width)
-                    for at in _marked(needed.value, hashes).tolist():
-                        first = max(0, at - window_words + 1)
-                        found.append({"shingle": int(hashes[at].view(np.int64)), "at": at, "first": first,
-                                      "around": b" ".join(words[first:at + window_words])})
+                    marked = _marked(known.value, hashes)
+                    for run in np.split(marked, np.flatnonzero(np.diff(marked) != 1) + 1):
+                        if len(run) >= least:
+                            found.append({"first": int(run[0]), "words": b" ".join(words[run[0]:run[-1] + width]),
+                                          "shingles": hashes[run].view(np.int64)})
                 sizes.append(len(words))
-                places.append(found)
+                runs.append(found)
             yield pd.DataFrame({"doc_id": frame["doc_id"], "row_key": frame["row_key"],
-                                "n_words": sizes, "places": places})
+                                "n_words": sizes, "runs": runs})
 
     probed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"),
                          F.col("text").cast("binary").alias("text"))
-    probed.mapInPandas(probe, "doc_id long, row_key long, n_words long, places "
-                              "array<struct<shingle long, at int, first int, around binary>>"
+    probed.mapInPandas(probe, "doc_id long, row_key long, n_words long, runs "
+                              "array<struct<first int, words binary, shingles array<long>>>"
                        ).write.parquet(f"{folder}/documents")
     probed = spark.read.parquet(f"{folder}/documents")
+    shingles = (probed.select("row_key", F.inline("runs"))
+                .select("row_key", "first", "words", F.posexplode("shingles").alias("at", "shingle")))
+
+    # The prefix of a window in order of rarity: its rarest shingle, with its offset.
+    counts = shingles.groupBy("shingle").agg(F.count("*").alias("count"))
+    prefix = (ordered.join(counts, "shingle")
+              .groupBy("item_id", "size", "window")
+              .agg(F.min(F.struct("count", "shingle", "offset")).alias("rarest"))
+              .select("item_id", "size", "window", "rarest.shingle", "rarest.offset"))
 
-    start = F.col("at") - F.col("offset")
-    around = F.split(F.col("around").cast("string"), " ")
-    hits = (probed.select("row_key", "n_words", F.inline("places")).join(prefix, "shingle")
-            .where((start >= F.col("first")) & (start + F.col("size") <= F.col("n_words")))
-            .where(F.array_join(F.slice(around, start - F.col("first") + 1, F.col("size")), " ")
-                   == F.col("window").cast("string"))
+    begin = F.col("at") - F.col("offset")  # of the window, in the run
+    run = F.split(F.col("words").cast("string"), " ")
+    start = F.col("first") + begin
+    hits = (shingles.join(prefix, "shingle")
+            .where((begin >= 0) & (begin + F.col("size") <= F.size(run)))
+            .where(F.array_join(F.slice(run, begin + 1, F.col("size")), " ") == F.col("window").cast("string"))
             .groupBy("row_key").agg(
                 F.sort_array(F.collect_set(F.struct(start.alias("start"), (start + F.col("size")).alias("stop")))).alias("spans"),
                 F.sort_array(F.collect_set("item_id")).alias("items")))
