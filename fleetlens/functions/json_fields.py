@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CORRUPT = "_corrupt_record"
 
 _NUMERIC = "^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 _INTEGRAL = "^(BIGINT|INT|SMALLINT|TINYINT)$"
@@ -43,13 +42,17 @@ def typed_field(value: Column, kind: str) -> Column:
 
 
 def parse_object(text: Column, fields: list[tuple[str, str]]) -> Column:
-    """Parse ``text`` once into a struct of VARIANT fields plus the corrupt-record marker.
+    """Parse ``text`` once into an array that holds a struct of VARIANT fields.
+
+    As the only element of an array the text must be valid JSON to its end; read by itself, what
+    follows the first object would be ignored.
 
     Select the result into its own column and pass that column to :func:`object_columns`,
     so the parse runs once per row however many fields are read from it.
     """
-    schema = ", ".join(f"`{name}` variant" for name, _ in fields) + f", {CORRUPT} string"
-    return F.from_json(text, schema)
+    schema = ", ".join(f"`{name}` variant" for name, _ in fields)
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{schema}>>",
+                       {"allowSingleQuotes": "false"})
 
 
 def object_columns(parsed: Column, fields: list[tuple[str, str]]) -> list[Column]:
@@ -58,8 +61,9 @@ def object_columns(parsed: Column, fields: list[tuple[str, str]]) -> list[Column
     ``is_object`` is false when the text was null, empty, not valid JSON or valid JSON that
     is not an object; such rows get all fields null.
     """
-    is_object = parsed.isNotNull() & parsed[CORRUPT].isNull()
-    cols = [F.when(is_object, typed_field(parsed[name], kind)).alias(name) for name, kind in fields]
+    element = F.get(parsed, F.lit(0))
+    is_object = F.coalesce((F.size(parsed) == 1) & element.isNotNull(), F.lit(False))
+    cols = [F.when(is_object, typed_field(element[name], kind)).alias(name) for name, kind in fields]
     return [is_object.alias("is_object"), *cols]
 
 

@@ -11,8 +11,12 @@ MICROS = 1_000_000
 
 
 def epoch_micros(epoch_seconds: Column) -> Column:
-    """Epoch seconds held in a double, rounded to the nearest whole microsecond (long)."""
-    return F.round(epoch_seconds * F.lit(float(MICROS))).cast("long")
+    """Epoch seconds held in a double, rounded to the nearest whole microsecond (long).
+
+    Times more than about 100,000 years away, such as microseconds sent as seconds, give null.
+    """
+    micros = F.round(epoch_seconds * F.lit(float(MICROS)))
+    return F.when(F.abs(micros) < F.lit(4e18), micros.try_cast("long"))
 
 
 def micros_to_timestamp(micros: Column) -> Column:

@@ -259,14 +259,21 @@ def store_report(report: DataFrame, location: str, label: str) -> None:
     replace_partitions(report.select(*PROFIT_COLUMNS), location, "sim_day")
 
 
+def store_day(report: DataFrame, location: str, sim_day: int) -> None:
+    """Replace one day of the stored report, also when the new report has no rows."""
+    report.select(*[c for c in PROFIT_COLUMNS if c != "sim_day"]).write.mode("overwrite").parquet(
+        os.path.join(location, f"sim_day={sim_day}"))
+
+
 def read_report(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(location).select(*PROFIT_COLUMNS)
 
 
-def daily_profitability(spark: SparkSession, root: str, sim_day: int = 3) -> DataFrame:
-    location = os.path.join(workspace(spark, "daily_profitability"), "report")
+def daily_profitability(spark: SparkSession, root: str, sim_day: int = 3, location: str | None = None) -> DataFrame:
+    """Builds one day's report and replaces that day in the table at ``location`` (default: a new one)."""
+    location = location or os.path.join(workspace(spark, "daily_profitability"), "report")
     report = profitability.daily_profitability(archive(spark, root), cost_records(spark, root), sim_day)
-    store_report(report, location, f"day {sim_day}")
+    store_day(report, location, sim_day)
     stored = read_report(spark, location).filter(F.col("sim_day") == sim_day)
     profitability.log_report(stored, f"profitability day {sim_day}")
     return stored
@@ -297,7 +304,7 @@ def profitability_rerun(spark: SparkSession, root: str, days: tuple[int, ...] =
     location = os.path.join(workspace(spark, "profitability_rerun"), "report")
     tel, recs = archive(spark, root), cost_records(spark, root)
     for day in days:
-        store_report(profitability.daily_profitability(tel, recs, day), location, f"day {day}")
+        store_day(profitability.daily_profitability(tel, recs, day), location, day)
     return read_report(spark, location)
 
 
@@ -305,16 +312,15 @@ class NoCostDrop(RuntimeError):
     """Raised when no cost file name carries a day number."""
 
 
-def scheduled_daily_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    """Pick the newest cost day by number, build and store its report, check it is not empty."""
+def scheduled_daily_reconciliation(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Pick the newest cost day by number, replace its report at ``location``, check it is not empty."""
     drops = cost_drops(spark, root)
     latest = drops.agg(F.max(cf.named_day(F.col("file_name"))).alias("d")).first()["d"]
     if latest is None:
         raise NoCostDrop("no cost file name matches costs_day_<digits>")
-    location = os.path.join(workspace(spark, "scheduled_daily_reconciliation"), "report")
+    location = location or os.path.join(workspace(spark, "scheduled_daily_reconciliation"), "report")
     records, _ = cf.parse_cost_files(drops)
-    store_report(profitability.daily_profitability(archive(spark, root), records, int(latest)),
-                 location, f"day {latest}")
+    store_day(profitability.daily_profitability(archive(spark, root), records, int(latest)), location, int(latest))
     stored = read_report(spark, location).filter(F.col("sim_day") == int(latest))
     n, _ = profitability.log_report(stored, f"scheduled profitability day {latest}")
     if n == 0:

@@ -102,7 +102,7 @@ c AS (SELECT count(*) AS total_rows,
   count(*) FILTER (WHERE is_object AND zone NOT IN ('downtown', 'airport', 'suburbs_north', 'suburbs_south', 'university')) AS unknown_zone,
   count(*) FILTER (WHERE is_object AND sim_day IS NULL) AS missing_sim_day,
   count(*) FILTER (WHERE is_object AND sim_day <> floor((CAST(round(timestamp * 1000000) AS BIGINT) - 1772409600000000) / 86400000000.0)) AS sim_day_mismatch,
-  count(*) FILTER (WHERE redelivered) AS redelivered
+  count(*) FILTER (WHERE is_object AND redelivered) AS redelivered
   FROM r)
 SELECT u."check", u.failing_rows, c.total_rows FROM c,
   (SELECT * FROM (UNPIVOT c ON unparsable, missing_vehicle_id, missing_timestamp, missing_status, unknown_status,

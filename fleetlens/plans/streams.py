@@ -21,13 +21,16 @@ from fleetlens.streaming.upserts import current_rows
 ARCHIVE_STREAM_COLUMNS = ["ingest_id", "vehicle_id"] + [c for c in ARCHIVE_FIELDS if c != "vehicle_id"]
 
 
+def _stream_path(root: str, name: str) -> str:
+    """A pattern that only this table matches. A stream reads a single file by pattern only; a
+    folder of part files is read either way."""
+    path = table_path(root, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def _table_stream(spark: SparkSession, root: str, name: str, **options) -> DataFrame:
-    """A table of the folder replayed as a file stream (only that table's files)."""
-    schema = options.pop("schema", None)
-    kwargs = {"file_glob": os.path.basename(table_path(root, name)), **options}
-    if schema is not None:
-        kwargs["schema"] = schema
-    return runner.read_message_log(spark, root, **kwargs)
+    """A table of the folder replayed as a file stream."""
+    return runner.read_message_log(spark, _stream_path(root, name), **options)
 
 
 def _feed_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -99,7 +102,7 @@ def stream_feed_dedup(spark: SparkSession, root: str) -> DataFrame:
     base = workspace(spark, "stream_feed_dedup")
     table = os.path.join(base, "deduplicated")
     runner.drain(dedup.start_feed_dedup(_feed_stream(spark, root), table, base, available_now=True))
-    return current_rows(spark, table, ["broker_partition", "broker_offset"], dedup.DEDUP_COLUMNS)
+    return dedup.deduplicated(spark, table)
 
 
 def cost_topic_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -114,7 +117,7 @@ def cost_topic_stream(spark: SparkSession, root: str) -> DataFrame:
 def cost_drop_stream(spark: SparkSession, root: str) -> DataFrame:
     base = workspace(spark, "cost_drop_stream")
     records, rejected = os.path.join(base, "records"), os.path.join(base, "rejected")
-    drops = runner.read_cost_drops(spark, root, file_glob=os.path.basename(table_path(root, "cost_files")))
+    drops = runner.read_cost_drops(spark, _stream_path(root, "cost_files"))
     for query in costs.start_cost_drops(drops, records, rejected, base, available_now=True):
         runner.drain(query)
     return spark.read.parquet(records).select(*RECORD_COLUMNS)
@@ -132,10 +135,10 @@ def no_data_alert_stream(spark: SparkSession, root: str, timeout_s: float = 30,
     """Runs the watchdog over the replayed feed for ``run_s`` seconds of wall clock."""
     base = workspace(spark, "no_data_alert_stream")
     path = os.path.join(base, "alerts")
+    schema = "rule string, vehicle_id string, detail string, created_at timestamp"
+    # An empty first batch, so that the table exists on any file system before an alert does.
+    spark.createDataFrame([], schema).write.parquet(f"{path}/batch_id=-1")
     query = no_data.start_no_data(spark, _feed_stream(spark, root), path, base, timeout_s)
     time.sleep(run_s)
     query.stop()
-    schema = "rule string, vehicle_id string, detail string, created_at timestamp, batch_id long"
-    if not os.path.isdir(path):
-        return spark.createDataFrame([], schema).select(*ALERT_COLUMNS)
-    return spark.read.schema(schema).parquet(path).select(*ALERT_COLUMNS).orderBy(F.col("created_at"))
+    return spark.read.schema(f"{schema}, batch_id long").parquet(path).select(*ALERT_COLUMNS).orderBy(F.col("created_at"))

@@ -1,15 +1,14 @@
-"""Dropping redelivered messages from the stream by broker position, with bounded state.
+"""Dropping redelivered messages from the stream by broker position.
 
-Copies of one message share broker_partition, broker_offset and broker_ts. The stream is
-aggregated per position with a 1-hour watermark on broker_ts, keeping the copy with the
-lowest ingest_id; state for a position is dropped once the watermark passes it, so a copy
-landing more than an hour later may pass again. Update mode emits a position's current
-winner each time it changes; the sink keeps the newest version per position.
+Each micro-batch keeps its first copy of every (broker_partition, broker_offset) and stores it;
+reading the table picks the first among the batches. So the stream carries no state, and a
+message counts however late it lands. Messages without a vehicle are left out only after that:
+a later copy must not take the place of a first one that names no vehicle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,23 +16,28 @@ from fleetlens.sources import feed as fd
 from fleetlens.streaming.runner import checkpoint_of
 from fleetlens.streaming.upserts import batch_writer
 
+POSITION = ["broker_partition", "broker_offset"]
 DEDUP_COLUMNS = ["ingest_id", "broker_partition", "broker_offset", "broker_ts", "vehicle_id", "trip_id",
                  "driver_id", "lat", "lon", "speed", "status", "fare", "zone", "timestamp", "sim_day"]
 
 
-def first_copies_stream(decoded: DataFrame, lateness: str = "1 hour") -> DataFrame:
-    values = [c for c in DEDUP_COLUMNS if c not in ("ingest_id", "broker_partition", "broker_offset", "broker_ts")]
-    best = F.min(F.struct("ingest_id", *values)).alias("_k")
-    rows = fd.archivable(decoded).withWatermark("broker_ts", lateness)
-    return (rows.groupBy("broker_partition", "broker_offset", "broker_ts").agg(best)
-            .select(F.col("_k.ingest_id").alias("ingest_id"), "broker_partition", "broker_offset",
-                    "broker_ts", *[F.col(f"_k.{c}").alias(c) for c in values]))
+def first_copies(decoded: DataFrame) -> DataFrame:
+    """The copy with the lowest ingest_id at each broker position (a partially aggregated min)."""
+    values = [c for c in DEDUP_COLUMNS if c not in POSITION]
+    return (decoded.groupBy(*POSITION).agg(F.min(F.struct(*values)).alias("_k"))
+            .select(*[F.col(c) if c in POSITION else F.col(f"_k.{c}").alias(c) for c in DEDUP_COLUMNS]))
+
+
+def deduplicated(spark: SparkSession, table_path: str) -> DataFrame:
+    """What the stream has stored so far, one row per archivable message."""
+    return fd.archivable(first_copies(spark.read.parquet(table_path)))
 
 
 def start_feed_dedup(messages: DataFrame, table_path: str, base: str, available_now: bool = False,
-                     trigger: str = "15 seconds", lateness: str = "1 hour") -> StreamingQuery:
-    writer = (first_copies_stream(fd.decode_telemetry(messages), lateness).writeStream
-              .outputMode("update").option("checkpointLocation", checkpoint_of(base, "feed_dedup"))
-              .foreachBatch(batch_writer(table_path)))
+                     trigger: str = "15 seconds") -> StreamingQuery:
+    store = batch_writer(table_path)
+    writer = (fd.decode_telemetry(messages).writeStream
+              .option("checkpointLocation", checkpoint_of(base, "feed_dedup"))
+              .foreachBatch(lambda batch, batch_id: store(first_copies(batch), batch_id)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     return writer.start()

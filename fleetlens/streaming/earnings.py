@@ -7,19 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.functions.money import money_to_double, to_money
-from fleetlens.schemas import DAY_SECONDS, ORIGIN_EPOCH_S
 from fleetlens.sources import feed as fd
 from fleetlens.streaming.runner import checkpoint_of
 from fleetlens.streaming.upserts import batch_writer
 
 
-def daily_earnings_stream(decoded: DataFrame, lateness: str = "3 days") -> DataFrame:
-    """Update-mode totals per (sim_day, vehicle_id); a day's state is dropped after ``lateness``."""
-    rows = (fd.archivable(decoded).filter(F.col("sim_day").isNotNull())
-            .withColumn("_day_start", F.timestamp_seconds(
-                F.lit(ORIGIN_EPOCH_S) + F.col("sim_day").cast("long") * F.lit(DAY_SECONDS)))
-            .withWatermark("_day_start", lateness))
-    return (rows.groupBy("_day_start", "sim_day", "vehicle_id")
+def daily_earnings_stream(decoded: DataFrame) -> DataFrame:
+    """Update-mode totals per (sim_day, vehicle_id) over all rows, however late they arrive.
+
+    The state is one small row per vehicle and day.
+    """
+    rows = fd.archivable(decoded).filter(F.col("sim_day").isNotNull())
+    return (rows.groupBy("sim_day", "vehicle_id")
             .agg(money_to_double(F.sum(to_money(F.col("fare")))).alias("total_fare"),
                  F.count(F.lit(1)).alias("num_events"))
             .select("sim_day", "vehicle_id", "total_fare", "num_events"))

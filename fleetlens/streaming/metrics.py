@@ -47,7 +47,7 @@ def start_windowed_metrics(messages: DataFrame, table_path: str, base: str, avai
 
 
 def utc_now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def microbatch_metrics_writer(table_path: str, label_s: int = 15, clock: Callable[[], dt.datetime] = utc_now,

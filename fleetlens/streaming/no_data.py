@@ -54,7 +54,7 @@ def no_data_writer(spark: SparkSession, alerts_path: str, watchdog: Watchdog):
         tenths = int((silence * 1_000_000 + 50_000) // 100_000)
         detail = json.dumps({"elapsed_seconds": None}, separators=(",", ":")).replace(
             "null", f"{tenths // 10}.{tenths % 10}")
-        created = dt.datetime.fromtimestamp(watchdog.clock(), dt.timezone.utc).replace(tzinfo=None)
+        created = dt.datetime.fromtimestamp(watchdog.clock(), dt.timezone.utc)
         row = spark.createDataFrame([("no_data", "system", detail, created)],
                                     "rule string, vehicle_id string, detail string, created_at timestamp")
         row.select(*ALERT_COLUMNS).write.mode("overwrite").parquet(

@@ -72,7 +72,7 @@ def test_feed_dedup_stream_keeps_first_copy(spark, landed):
     base = tempfile.mkdtemp(prefix="dedup-")
     table = os.path.join(base, "dedup")
     runner.drain(dedup.start_feed_dedup(stream_of(spark, path), table, base, available_now=True))
-    got = current_rows(spark, table, ["broker_partition", "broker_offset"], dedup.DEDUP_COLUMNS)
+    got = dedup.deduplicated(spark, table)
     want = fd.archivable(fd.decode_telemetry(quality.first_delivery(feed))).select(*dedup.DEDUP_COLUMNS)
     assert spark_rows(got) == spark_rows(want)
 
