@@ -96,24 +96,24 @@ class LanguageModel:
     def labels(self, scores: np.ndarray) -> np.ndarray:
         """The best sequence of languages (numbers), each change costing the penalty."""
         main = int(scores.sum(axis=0).argmax())
-        # If no stretch of words gains more than the penalty by leaving the main language,
-        # the best sequence never leaves it.
-        gain = np.concatenate([[0.0], np.cumsum(scores.max(axis=1) - scores[:, main])])
-        if (gain - np.minimum.accumulate(gain)).max() <= self.penalty:
+        # If no stretch of words gains more than half the penalty by changing to one other
+        # language, no sequence of changes pays, and the best sequence never leaves the main one.
+        gain = np.cumsum(scores - scores[:, main:main + 1], axis=0)
+        lowest = np.minimum(np.minimum.accumulate(gain, axis=0), 0)
+        if np.maximum(gain[0], (gain[1:] - lowest[:-1]).max(axis=0, initial=0)).max() <= self.penalty / 2:
             return np.full(len(scores), main)
-        count = len(self.languages)
-        back = np.empty((len(scores), count), np.int32)
-        best, stay = np.zeros(count), np.arange(count)
-        for i, row in enumerate(scores):
-            lead = int(best.argmax())
-            change = best < best[lead] - self.penalty
-            back[i] = np.where(change, lead, stay)
-            best = np.maximum(best, best[lead] - self.penalty) + row
-        label = int(best.argmax())
+        # Plain lists: for a handful of languages they are faster than arrays.
+        best, back = [0.0] * len(self.languages), []
+        for row in scores.tolist():
+            top = max(best)
+            lead, floor = best.index(top), top - self.penalty
+            back.append([lead if value < floor else i for i, value in enumerate(best)])
+            best = [(floor if value < floor else value) + score for value, score in zip(best, row)]
+        label = best.index(max(best))
         out = np.empty(len(scores), np.int64)
         for i in range(len(scores) - 1, -1, -1):
             out[i] = label
-            label = back[i, label]
+            label = back[i][label]
         return out
 
     def spans(self, text: str) -> list[tuple[str, int, int, int]]:
