@@ -329,7 +329,9 @@ def scheduled_daily_reconciliation(spark: SparkSession, root: str, location: str
 
 
 def profitability_report(spark: SparkSession, root: str, sim_day: int = 5) -> DataFrame:
-    return serving.profitability_report(all_days_report(spark, root), sim_day)
+    # Built for this day alone, so both scans read only what belongs to it.
+    report = profitability.daily_profitability(archive(spark, root), cost_records(spark, root), sim_day)
+    return serving.profitability_report(report, sim_day)
 
 
 def report_display(spark: SparkSession, root: str, sim_day: int = 5) -> DataFrame:
