@@ -1,12 +1,12 @@
 """Byte-level BPE: encoding by a lazily built finite-state transducer, streaming decoding.
 
 A sequence of tokens is the BPE encoding of its bytes exactly if every two neighbours are the
-encoding of their own bytes. So each prefix of a piece of text has one last token, and what
-follows depends only on the last token that no later byte can change and on the bytes since.
-That pair is the transducer's state. Reading a byte moves to the next state and emits the
-tokens on which all continuations agree; no more bytes stay pending than the longest token
-has. States and transitions are worked out when first met and kept up to a bound; later ones are
-worked out each time, so memory stays bounded and results do not depend on it.
+encoding of their own bytes. So any run of tokens out of an encoding is the encoding of its own
+bytes, and once a token is certain, what follows depends only on the bytes after it. Those
+pending bytes are the transducer's state. Reading a byte moves to the next state and emits the
+tokens on which all continuations agree. States and transitions are worked out when first met
+and kept up to a bound; later ones are worked out each time, so memory stays bounded and results
+do not depend on it.
 """
 
 from __future__ import annotations
@@ -14,21 +14,31 @@ from __future__ import annotations
 import base64
 import codecs
 import gc
+import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 # Contractions, words, numbers and other runs with a leading space, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The same for texts of ASCII characters alone, which the standard library splits faster.
+ASCII_SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+"
+                       r"|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
 NEVER = 1 << 30  # above all ranks
 MAX_TRANSITIONS = 300_000
 MAX_PIECES = 200_000
+MAX_PAIRS = 200_000
 LONGEST_KEPT_PIECE = 40
+SLICE_BYTES = 4 << 20  # text encoded before its rows leave the task
 
 
 class Transducer:
@@ -37,16 +47,30 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks = ranks
         self.tokens = {i: t for t, i in ranks.items()}
-        self.split = regex.compile(pattern).findall
-        # Bytes that some longer token starts with.
-        self.starts = {t[:n] for t in ranks for n in range(1, len(t))}
+        self.split = self.split_ascii = regex.compile(pattern).findall
+        if pattern == SPLIT_PATTERN:
+            self.split_ascii = re.compile(ASCII_SPLIT_PATTERN).findall
+        # A tree of all tokens' bytes: the node after each node and byte, the token that ends at a
+        # node, and whether a longer one goes on from it. Node 0 is the start of a token.
+        self.children: dict[int, int] = {}
+        self.token_at: list[int | None] = [None]
+        for token, number in ranks.items():
+            node = 0
+            for byte in token:
+                node = self.children.setdefault(node << 8 | byte, len(self.token_at))
+                if node == len(self.token_at):
+                    self.token_at.append(None)
+            self.token_at[node] = number
+        self.goes_on = bytearray(len(self.token_at))
+        for key in self.children:
+            self.goes_on[key >> 8] = 1
         self.edges: dict[int, tuple] = {}
+        self.pairs: dict[tuple[int, int], bool] = {}
         self.pieces: dict[str, bytes] = {}
-        # A state: the last sure token, the bytes since, and each place in them where a coming
-        # token may start, with the tokens that lead there.
-        start = (-1, b"", ((0, ()),))
-        self.states = [start]
-        self.numbers = {start[:2]: 0}
+        # A state: the bytes after the last certain token, and for each place in them where a coming
+        # token may start, the node that its bytes so far lead to and the tokens before it.
+        self.states = [(b"", [(0, ())])]
+        self.numbers = {b"": 0}
         self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}
 
     def _edges(self, token: int) -> tuple[list[tuple[bytes, int]], list[tuple[bytes, int]]]:
@@ -73,8 +97,14 @@ class Transducer:
 
     def _neighbours(self, left: int, right: int) -> bool:
         """Whether two tokens may follow each other: no merge across their border comes first."""
-        if left < 0:
-            return True
+        known = self.pairs.get((left, right))
+        if known is None:
+            known = self._no_merge_across(left, right)
+            if len(self.pairs) < MAX_PAIRS:
+                self.pairs[left, right] = known
+        return known
+
+    def _no_merge_across(self, left: int, right: int) -> bool:
         ranks, before, after = self.ranks, self._edges(left)[1], self._edges(right)[0]
         i = j = 0
         while True:
@@ -91,32 +121,33 @@ class Transducer:
                 j += 1
 
     def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        last, pending, places = self.states[state]
+        pending, places = self.states[state]
         pending += bytes((byte,))
         ahead, whole = [], None
-        for place in places:
-            start, way = place
-            part = pending[start:]
+        for node, way in places:
+            node = self.children.get(node << 8 | byte)
+            if node is None:
+                continue
             if whole is None:
-                token = self.ranks.get(part)
-                if token is not None and self._neighbours(way[-1] if way else last, token):
+                token = self.token_at[node]
+                if token is not None and (not way or self._neighbours(way[-1], token)):
                     whole = (*way, token)
-            if part in self.starts:
-                ahead.append(place)
-        ahead.append((len(pending), whole))
+            if self.goes_on[node]:
+                ahead.append((node, way))
+        ahead.append((0, whole))
         sure = 0
-        for step in zip(*(way for _, way in ahead)):
-            if step.count(step[0]) < len(step):
-                break
-            sure += 1
+        if ahead[0][1]:  # else one token may still take in all pending bytes
+            for step in zip(*(way for _, way in ahead)):
+                if step.count(step[0]) < len(step):
+                    break
+                sure += 1
         emitted = whole[:sure]
         if sure:
-            done = sum(len(self.tokens[t]) for t in emitted)
-            last, pending = emitted[-1], pending[done:]
-            ahead = [(start - done, way[sure:]) for start, way in ahead]
-        number = self.numbers.setdefault((last, pending), len(self.states))
+            pending = pending[sum(len(self.tokens[t]) for t in emitted):]
+            ahead = [(node, way[sure:]) for node, way in ahead]
+        number = self.numbers.setdefault(pending, len(self.states))
         if number == len(self.states):
-            self.states.append((last, pending, tuple(ahead)))
+            self.states.append((pending, ahead))
         return number, emitted
 
     def piece(self, text: str) -> tuple[int, ...]:
@@ -132,18 +163,18 @@ class Transducer:
             state, emitted = move
             if emitted:
                 out += emitted
-        out += self.states[state][2][-1][1]
+        out += self.states[state][1][-1][1]
         if new and len(moves) > MAX_TRANSITIONS:  # keep what was met first, most of it is frequent
             for key in new:
                 del moves[key]
-            for last, pending, _ in self.states[known:]:
-                del self.numbers[last, pending]
+            for pending, _ in self.states[known:]:
+                del self.numbers[pending]
             del self.states[known:]
         return out
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text, each match of the split pattern encoded by itself."""
-        pieces, known = self.split(text), self.pieces
+        pieces, known = (self.split_ascii if text.isascii() else self.split)(text), self.pieces
         found = [known.get(piece) for piece in pieces]
         if None in found:
             for i, ids in enumerate(found):
@@ -169,21 +200,45 @@ def transducer(rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Transducer:
     return Transducer({base64.b64decode(token): int(rank) for token, rank in pairs}, pattern)
 
 
-def encode_documents(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """``docs`` with a column ``ids`` (array<int>) of token ids for the whole ``text``.
+def _slices(batch: pa.RecordBatch, texts: pa.Array) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """A batch and its texts in parts of about ``SLICE_BYTES``, a longer text alone."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], len(sizes)]):
+        part = texts[start:end].to_pylist()
+        yield batch.slice(start, end - start), [(t or b"").decode("utf-8", "replace") for t in part]
+
 
-    Null and empty texts have no ids. An existing ``ids`` column is replaced; all others stay.
+def encode_documents(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN,
+                     decoded: str | None = None) -> DataFrame:
+    """``docs`` with a last column ``ids`` (array<int>) of token ids for the whole ``text``.
+
+    ``decoded`` names a further column for the text that the ids stand for, which costs less here
+    than by ``decoded_text`` later. Null and empty texts have no ids and decode to an empty text.
+    Existing columns of these names are replaced; all others stay.
     """
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        machine = transducer(rank_file, pattern)
-        gc.disable()  # else it walks over all states again and again
-        try:
-            return pd.Series([machine.encode((t or b"").decode("utf-8", "replace")) for t in texts], dtype=object)
-        finally:
-            gc.enable()
+    kept = docs.drop("ids", *([decoded] if decoded else []))
+    schema = StructType(list(kept.schema.fields)).add("ids", ArrayType(IntegerType()))
+    if decoded:
+        schema = schema.add(decoded, StringType())
+    at = kept.columns.index("text")
 
-    return docs.withColumn("ids", encode(F.col("text").cast("binary")))
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        machine = transducer(rank_file, pattern)
+        for batch in batches:
+            for rows, texts in _slices(batch, batch.column(at).cast(pa.binary())):
+                gc.disable()  # else it walks over all states again and again
+                try:
+                    ids = [machine.encode(text) for text in texts]
+                finally:
+                    gc.enable()
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                columns = [*rows.columns, pa.ListArray.from_arrays(ends, np.concatenate(ids))]
+                if decoded:
+                    columns.append(pa.array([machine.decode(x) for x in ids], pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+
+    return kept.mapInArrow(encode, schema)
 
 
 def decoded_text(ids: Column, rank_file: bytes) -> Column:

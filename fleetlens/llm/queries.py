@@ -35,12 +35,12 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Token counts of all documents, with digests of the ids and of the text decoded from them."""
-    ranks = rank_file()
-    encoded = byte_bpe.encode_documents(read_table(spark, root, "documents").select("doc_id", "text"), ranks)
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    encoded = byte_bpe.encode_documents(docs, rank_file(), decoded="decoded")
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         _sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
-        _sha256(byte_bpe.decoded_text(F.col("ids"), ranks)).alias("decoded_sha256"))
+        _sha256(F.col("decoded")).alias("decoded_sha256"))
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -20,7 +21,8 @@ def texts():
     rng = random.Random(4)
     odd = ["", " ", "\n\n  x", "a" * 3000, " " * 500, "it's they'LL 12345 x²½  　z", "🙂👩‍👩‍👧 é̂ ퟿￿", "<|endoftext|>"]
     alphabet = "aeinorst  '.,\n\t19éß中🙂́"
-    return odd + ["".join(rng.choices(alphabet, k=rng.randint(1, 400))) for _ in range(300)]
+    ascii_only = ["".join(rng.choices([chr(c) for c in range(128)] + [" ", "'s", "\n"] * 20, k=200)) for _ in range(200)]
+    return odd + ascii_only + ["".join(rng.choices(alphabet, k=rng.randint(1, 400))) for _ in range(300)]
 
 
 def test_equals_the_tokenizer_library(rank_file, texts, monkeypatch):
@@ -38,8 +40,17 @@ def test_equals_the_tokenizer_library(rank_file, texts, monkeypatch):
 def test_documents_return_whole(spark, rank_file, texts):
     rows = [(i, t, "x") for i, t in enumerate(texts)] + [(None, None, None), (0, texts[0], "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
-    encoded = byte_bpe.encode_documents(docs, rank_file)
-    back = encoded.select("doc_id", "text", "ids", byte_bpe.decoded_text(F.col("ids"), rank_file).alias("back")).collect()
+    encoded = byte_bpe.encode_documents(docs, rank_file, decoded="at_once")
+    back = encoded.select("doc_id", "text", "ids", "at_once", byte_bpe.decoded_text(F.col("ids"), rank_file).alias("back")).collect()
     assert len(back) == len(rows)
-    assert all(r.back == (r.text or "") and (r.text or r.ids == []) for r in back)
+    assert all(r.back == r.at_once == (r.text or "") and (r.text or r.ids == []) for r in back)
     assert byte_bpe.encode_documents(docs.limit(0), rank_file).count() == 0
+
+
+def test_batches_are_cut_by_text_size(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "SLICE_BYTES", 10)
+    texts = [b"", None, b"a" * 4, b"b" * 25, b"", b"c" * 3, b"d" * 9]
+    batch = pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.binary())})
+    parts = list(byte_bpe._slices(batch, batch.column(0)))
+    assert len(parts) > 1 and [t for _, part in parts for t in part] == [(t or b"").decode() for t in texts]
+    assert [t for rows, _ in parts for t in rows.column(0).to_pylist()] == texts
