@@ -78,6 +78,16 @@ def daily_profitability(archive: DataFrame, cost_records: DataFrame, sim_day: in
     return reconcile(earnings, costs).withColumn("sim_day", F.lit(sim_day).cast("int"))
 
 
+def newest_day(archive: DataFrame, cost_records: DataFrame) -> int | None:
+    """The newest day with earnings or costs, hence with report rows; None if there is none."""
+    earned = archive.agg(F.max("sim_day")).first()[0]
+    costs = first_drop_costs(cost_records)
+    if earned is not None:
+        costs = costs.filter(F.col("sim_day") > earned)
+    billed = costs.agg(F.max("sim_day")).first()[0]
+    return earned if billed is None else billed
+
+
 def profitability_all_days(archive: DataFrame, cost_records: DataFrame) -> DataFrame:
     """Every day's report in one job: the same rules with sim_day part of the join key."""
     return reconcile(vehicle_earnings(archive), first_drop_costs(cost_records))

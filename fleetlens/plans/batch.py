@@ -13,7 +13,7 @@ from fleetlens.operators import utilization as util
 from fleetlens.schemas import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, PROFIT_COLUMNS
 from fleetlens.sources import cost_files as cf
 from fleetlens.sources import feed as fd
-from fleetlens.sources.sinks import replace_partitions
+from fleetlens.sources.sinks import replace_partitions, write_text_messages
 from fleetlens.sources.tables import read_table, workspace
 
 log = logging.getLogger("fleetlens")
@@ -52,8 +52,21 @@ def decode_telemetry(spark: SparkSession, root: str) -> DataFrame:
     return decoded_feed(spark, root).select(*fd.decoded_columns())
 
 
-def telemetry_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return fd.telemetry_rejects(feed(spark, root))
+def telemetry_rejects(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Stores every message once in a new folder, by default one of its own, and returns the rejects.
+
+    ``table=archive`` holds the decoded messages that can be archived, ``table=rejects`` the
+    others with their payload and reason. One pass over the feed fills both.
+    """
+    location = location or workspace(spark, "telemetry_rejects")
+    rejected = F.col("reason").isNotNull()
+    rows = (decoded_feed(spark, root, keep_payload=True).withColumn("reason", fd.reject_reason())
+            .withColumn("payload", F.when(rejected, F.col("payload")))
+            .withColumn("table", F.when(rejected, "rejects").otherwise("archive"))
+            .select(*fd.decoded_columns(), "payload", "reason", "table"))
+    rows.write.partitionBy("table").parquet(location)
+    return (spark.read.schema(rows.schema).parquet(location).filter(F.col("table") == "rejects")
+            .select("ingest_id", "broker_ts", "payload", "reason"))
 
 
 def archive_backfill(spark: SparkSession, root: str) -> DataFrame:
@@ -83,14 +96,19 @@ def read_archive_day(spark: SparkSession, location: str, sim_day: int) -> DataFr
             .filter(F.col("sim_day") == F.lit(sim_day)).select(*ARCHIVE_COLUMNS))
 
 
-def archive_day_scan(spark: SparkSession, root: str, sim_day: int = 5) -> DataFrame:
-    location = os.path.join(workspace(spark, "archive_day_scan"), "archive")
-    store_archive(archive(spark, root), location)
+def archive_day_scan(spark: SparkSession, root: str, sim_day: int = 5, location: str | None = None) -> DataFrame:
+    """One day of the archive stored by day at ``location``; without one, it is stored first."""
+    if location is None:
+        location = os.path.join(workspace(spark, "archive_day_scan"), "archive")
+        store_archive(archive(spark, root), location)
     return read_archive_day(spark, location, sim_day)
 
 
-def encode_telemetry_messages(spark: SparkSession, root: str) -> DataFrame:
-    return fd.encode_telemetry(archive(spark, root))
+def encode_telemetry_messages(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Writes the archive as JSON messages, one a line, to a new folder and returns what it holds."""
+    location = location or workspace(spark, "telemetry_messages")
+    write_text_messages(fd.encode_telemetry(archive(spark, root)), location)
+    return spark.read.text(location).select(F.lit(None).cast("string").alias("key"), "value")
 
 
 def telemetry_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -194,20 +212,32 @@ def feed_gaps(spark: SparkSession, root: str, timeout_s: float = 30) -> DataFram
     return gaps.feed_gaps(feed(spark, root), "broker_ts", timeout_s)
 
 
-def alert_feed(spark: SparkSession, root: str, threshold_s: float = 600,
-               timeout_s: float = 30) -> DataFrame:
+def combined_alerts(spark: SparkSession, root: str, threshold_s: float = 600,
+                    timeout_s: float = 30) -> DataFrame:
+    """Idle and silence alerts of the whole feed, not stored."""
     return alerts.alert_feed(feed_idle_alerts(decoded_feed(spark, root), threshold_s),
                              feed_gaps(spark, root, timeout_s))
 
 
+def alert_feed(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Appends the feed's alerts to the alerts table at ``location`` (default: a new one), returns the table."""
+    location = location or workspace(spark, "alerts")
+    found = combined_alerts(spark, root)
+    found.write.mode("append").parquet(location)
+    return spark.read.schema(found.schema).parquet(location)
+
+
 def recent_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return serving.recent_alerts(alert_feed(spark, root))
+    return serving.recent_alerts(combined_alerts(spark, root))
 
 
 # ---------------------------------------------------------------- costs
 
-def cost_file_scan(spark: SparkSession, root: str) -> DataFrame:
-    return cost_records(spark, root)
+def cost_file_scan(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """All cost records; files that are no JSON array are listed in a new table at ``location``."""
+    records, rejected = cf.parse_cost_files(cost_drops(spark, root))
+    rejected.write.parquet(location or workspace(spark, "rejected_cost_files"))
+    return records
 
 
 def rejected_cost_files(spark: SparkSession, root: str) -> DataFrame:
@@ -225,9 +255,12 @@ def decode_costs(spark: SparkSession, root: str) -> DataFrame:
     return topic_costs(spark, root)
 
 
-def cost_validation(spark: SparkSession, root: str) -> DataFrame:
-    return costs.validate_costs(cost_records(spark, root)).select(
-        "file_name", "record_no", "valid", "reason")
+def cost_validation(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Stores judged cost records in a new folder: ``valid=true`` is clean, ``valid=false`` quarantined."""
+    location = location or workspace(spark, "cost_validation")
+    judged = costs.validate_costs(cost_records(spark, root))
+    judged.write.partitionBy("valid").parquet(location)
+    return spark.read.schema(judged.schema).parquet(location).select("file_name", "record_no", "valid", "reason")
 
 
 def merged_costs(spark: SparkSession, root: str) -> DataFrame:
@@ -235,13 +268,23 @@ def merged_costs(spark: SparkSession, root: str) -> DataFrame:
     return costs.merge_costs(valid)
 
 
-def cost_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Validated records merged into the cost table, stored by sim_day."""
-    location = os.path.join(workspace(spark, "cost_upsert"), "costs")
-    replace_partitions(merged_costs(spark, root), location, "sim_day")
-    return spark.read.parquet(location).select(
-        "vehicle_id", "sim_day", "fuel_cost", "maintenance_cost", "distance_covered",
-        "service_flag", "source_file")
+def cost_upsert(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Merges validated records into the cost table at ``location`` (default: a new one), returns the table.
+
+    Only records that are new or win over the stored ones are appended, so a rerun adds nothing;
+    reading keeps the winner of each vehicle and day.
+    """
+    location = location or workspace(spark, "costs")
+    incoming = merged_costs(spark, root)
+    stored = spark.read.schema(incoming.schema)
+    incoming.limit(0).write.mode("append").parquet(location)  # so that the table exists
+    held = costs.upsert_costs(None, stored.parquet(location).withColumnRenamed("source_file", "file_name"))
+    record = ["vehicle_id", "sim_day", "source_file", "record_no"]
+    merged = costs.upsert_costs(held, incoming.withColumnRenamed("source_file", "file_name"))
+    merged.join(held.select(*record), record, "left_anti").write.mode("append").parquet(location)
+    table = costs.upsert_costs(None, stored.parquet(location).withColumnRenamed("source_file", "file_name"))
+    return table.select("vehicle_id", "sim_day", "fuel_cost", "maintenance_cost", "distance_covered",
+                        "service_flag", "source_file")
 
 
 def cost_source_diff(spark: SparkSession, root: str) -> DataFrame:
@@ -339,7 +382,12 @@ def report_display(spark: SparkSession, root: str, sim_day: int = 5) -> DataFram
 
 
 def latest_report(spark: SparkSession, root: str) -> DataFrame:
-    return serving.latest_report(all_days_report(spark, root))
+    """The report of the newest day that has one; only that day's report is built."""
+    telemetry, records = archive(spark, root), cost_records(spark, root)
+    newest = profitability.newest_day(telemetry, records)
+    if newest is None:
+        return all_days_report(spark, root).limit(0)
+    return profitability.daily_profitability(telemetry, records, newest)
 
 
 def profitability_corrected(spark: SparkSession, root: str) -> DataFrame:

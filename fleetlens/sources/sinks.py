@@ -33,5 +33,5 @@ def read_stored(spark: SparkSession, location: str, schema=None) -> DataFrame:
 
 
 def write_text_messages(messages: DataFrame, location: str) -> None:
-    """Write the ``value`` column as UTF-8 text, one message per line."""
-    messages.select("value").write.mode("overwrite").text(location)
+    """Write the ``value`` column as UTF-8 text to a new folder, one message per line."""
+    messages.select("value").write.text(location)
