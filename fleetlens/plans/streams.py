@@ -11,10 +11,12 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.schemas import ALERT_COLUMNS, ARCHIVE_FIELDS, METRIC_COLUMNS
 from fleetlens.sources.cost_files import RECORD_COLUMNS
-from fleetlens.sources.tables import table_path, workspace
+from fleetlens.sources.feed import decode_telemetry
+from fleetlens.sources.tables import read_table, table_path, workspace
 from fleetlens.streaming import archive, costs, dedup, earnings, idle_state, metrics, no_data, runner
 from fleetlens.streaming.upserts import current_rows
 
@@ -123,12 +125,19 @@ def cost_drop_stream(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(records).select(*RECORD_COLUMNS)
 
 
-def idle_alert_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Idle alerts from the replayed feed; alerts still pending at the end are not flushed."""
+def idle_alert_stream(spark: SparkSession, root: str, threshold_s: float = 600) -> DataFrame:
+    """Idle alerts from the feed replayed one file per micro-batch, with a stop and a restart on the way."""
     base = workspace(spark, "idle_alert_stream")
-    path = os.path.join(base, "alerts")
-    runner.drain(idle_state.start_idle_alerts(_feed_stream(spark, root), path, base, available_now=True))
-    return spark.read.schema(idle_state.ALERT_SCHEMA).parquet(path)
+    table = os.path.join(base, "alerts")
+
+    def start() -> StreamingQuery:
+        messages = _table_stream(spark, root, "telemetry_feed", max_files_per_trigger=1)
+        return idle_state.start_idle_alerts(messages, table, base, threshold_s, available_now=True)
+
+    runner.stop_after_batches(start(), 1)
+    runner.drain(start())
+    decoded = decode_telemetry(read_table(spark, root, "telemetry_feed"))
+    return idle_state.current_idle_alerts(spark, table, decoded, threshold_s)
 
 
 def no_data_alert_stream(spark: SparkSession, root: str, timeout_s: float = 30, run_s: float = 40) -> DataFrame:

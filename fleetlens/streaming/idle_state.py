@@ -1,15 +1,14 @@
 """Idle alerts from the telemetry stream with per-vehicle state.
 
-Events of a vehicle can arrive out of order. Each vehicle's state buffers events that are
-newer than the watermark; once the watermark passes them they are final, so they are
-sorted by (event time, ingest_id) and run through the idle rule, whose progress (start of
-the open run and whether it already alerted) is kept in the state. Results are therefore
-judged by event time, not arrival order, and the checkpointed state survives restarts.
-Events arriving behind the watermark (later than the lateness allowance) are ignored.
-
-The rule per finalized row: an ``idle`` row extends the open run or starts one; any other
-status, null included, ends it. The first row of a run whose elapsed time exceeds the
-threshold strictly raises one alert; silence does not end a run.
+Events of a vehicle can arrive out of order. The state keeps the vehicle's last hours of
+events; each micro-batch merges new ones in by (event time, ingest_id) and applies the idle
+rule again from there. An alert is written as soon as it fires, and withdrawn if an event
+that comes later changes its run. Events older than what is kept can't be merged: their
+vehicle is marked, once, and its alerts are then worked out from the whole message log.
+
+The rule: an ``idle`` row extends the open run or starts one; any other status, null included,
+ends it. The first row of a run whose elapsed time exceeds the threshold strictly raises one
+alert; silence does not end a run.
 """
 
 from __future__ import annotations
@@ -18,125 +17,134 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from fleetlens.functions.time import MICROS, tenths_half_up
+from fleetlens.operators.idle import idle_alerts
 from fleetlens.sources import feed as fd
 from fleetlens.streaming.runner import checkpoint_of
+from fleetlens.streaming.upserts import batch_writer
 
-ALERT_SCHEMA = "vehicle_id string, run_start timestamp, alert_time timestamp, idle_seconds double"
-STATE_SCHEMA = ("run_start long, alerted boolean, pend_us array<long>, pend_id array<long>, "
-                "pend_idle array<boolean>")
-NO_RUN = -1
-
-
-def _empty_alerts() -> pd.DataFrame:
-    return pd.DataFrame({"vehicle_id": pd.Series(dtype="object"),
-                         "run_start": pd.Series(dtype="datetime64[us]"),
-                         "alert_time": pd.Series(dtype="datetime64[us]"),
-                         "idle_seconds": pd.Series(dtype="float64")})
+# Times are whole microseconds, so that no session or machine zone can shift them.
+CHANGE_SCHEMA = "vehicle_id string, start_us long, alert_us long, change string"
+STATE_SCHEMA = ("kept_from long, run_start long, alerted boolean, late boolean, event_us array<long>, "
+                "event_id array<long>, event_idle array<boolean>, alert_start array<long>, alert_us array<long>")
+NEVER = int(np.iinfo(np.int64).min)
 
 
 def apply_idle_rule(us: np.ndarray, idle: np.ndarray, run_start: int, alerted: bool,
                     threshold_us: int) -> tuple[list[tuple[int, int]], int, bool]:
     """Run ordered rows through the idle rule; returns (alerts, open run start, alerted).
 
-    ``alerts`` holds (run_start, alert_time) pairs in microseconds. Vectorized per run:
-    rows are grouped by the count of non-idle rows before them.
+    ``alerts`` holds (run_start, alert_time) pairs in microseconds. ``run_start`` is NEVER when
+    no run is open.
     """
-    alerts: list[tuple[int, int]] = []
     if len(us) == 0:
-        return alerts, run_start, alerted
-    busy_before = np.cumsum(~idle) - (~idle)
-    for run_no in np.unique(busy_before[idle]):
-        members = idle & (busy_before == run_no)
-        times = us[members]
-        carried = run_no == 0 and run_start != NO_RUN
-        start = run_start if carried else int(times[0])
-        done = alerted if carried else False
-        if not done:
-            past = times[times - start > threshold_us]
-            if len(past):
-                alerts.append((start, int(past[0])))
-                done = True
-        if run_no == busy_before[-1] and idle[-1]:
-            run_start, alerted = start, done
+        return [], run_start, alerted
+    times = us[idle]
+    if len(times) == 0:
+        return [], NEVER, False
+    busy_before = np.cumsum(~idle)[idle]
+    first = np.flatnonzero(np.diff(busy_before, prepend=-1))
+    starts = times[first]
+    carried = run_start != NEVER and bool(idle[0])
+    if carried:
+        starts[0] = run_start
+    run = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(times))))
+    past = np.flatnonzero(times - starts[run] > threshold_us)
+    fired, at = np.unique(run[past], return_index=True)
+    alerts = [(int(starts[r]), int(times[past[i]])) for r, i in zip(fired, at)
+              if not (r == 0 and carried and alerted)]
     if not idle[-1]:
-        run_start, alerted = NO_RUN, False
-    return alerts, run_start, alerted
+        return alerts, NEVER, False
+    last = len(first) - 1
+    return alerts, int(starts[last]), last in fired or (last == 0 and carried and alerted)
 
 
-def idle_alert_state_fn(threshold_s: float):
-    threshold_us = int(round(threshold_s * 1_000_000))
+def idle_alert_state_fn(threshold_s: float, kept_s: float):
+    threshold_us, kept_us = round(threshold_s * MICROS), round(kept_s * MICROS)
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        vehicle = key[0]
-        if state.exists:
-            run_start, alerted, p_us, p_id, p_idle = state.get
-            p_us, p_id, p_idle = list(p_us or []), list(p_id or []), list(p_idle or [])
-        else:
-            run_start, alerted, p_us, p_id, p_idle = NO_RUN, False, [], [], []
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        frames = [b for b in batches if len(b)]
-        if frames:
-            new = pd.concat(frames)
-            # Rows behind the watermark are later than the allowance: their place in the
-            # already finalized sequence is gone, so they are ignored.
-            new = new[new["_us"] >= wm_us]
-            p_us += new["_us"].astype("int64").tolist()
-            p_id += new["ingest_id"].astype("int64").tolist()
-            p_idle += (new["status"] == "idle").fillna(False).astype(bool).tolist()
-        us_arr, id_arr, idle_arr = np.array(p_us, dtype="int64"), np.array(p_id, dtype="int64"), \
-            np.array(p_idle, dtype=bool)
-        order = np.lexsort((id_arr, us_arr))
-        us_arr, id_arr, idle_arr = us_arr[order], id_arr[order], idle_arr[order]
-        final = us_arr < wm_us
-        alerts, run_start, alerted = apply_idle_rule(us_arr[final], idle_arr[final], run_start,
-                                                     alerted, threshold_us)
-        keep = ~final
-        rest_us, rest_id, rest_idle = us_arr[keep], id_arr[keep], idle_arr[keep]
-        if len(rest_us) == 0 and run_start == NO_RUN:
-            state.remove()
-        else:
-            state.update((int(run_start), bool(alerted), rest_us.tolist(), rest_id.tolist(),
-                          rest_idle.tolist()))
-            if len(rest_us):
-                state.setTimeoutTimestamp(max(int(rest_us[0]) // 1000, state.getCurrentWatermarkMs() + 1))
-        if alerts:
-            starts = np.array([a[0] for a in alerts], dtype="int64")
-            fired = np.array([a[1] for a in alerts], dtype="int64")
-            elapsed = fired - starts
-            tenths = (elapsed + 50_000) // 100_000
-            yield pd.DataFrame({
-                "vehicle_id": [vehicle] * len(alerts),
-                "run_start": pd.to_datetime(starts, unit="us"),
-                "alert_time": pd.to_datetime(fired, unit="us"),
-                "idle_seconds": tenths / 10.0,
-            })
-        else:
-            yield _empty_alerts()
+        kept_from, run_start, alerted, late, *kept = state.get if state.exists else (
+            NEVER, NEVER, False, False, [], [], [], [], [])
+        us, ids, idle = (np.array(v, dtype=t) for v, t in zip(kept, (np.int64, np.int64, bool)))
+        before = set(zip(kept[3], kept[4]))
+        new = pd.concat(list(batches))
+        in_time = new["_us"] >= kept_from
+        changes = []
+        if not late and not in_time.all():
+            late = True
+            changes.append((None, None, "late"))
+        new = new[in_time]
+        us = np.append(us, new["_us"].to_numpy(np.int64))
+        ids = np.append(ids, new["ingest_id"].to_numpy(np.int64))
+        idle = np.append(idle, new["idle"].to_numpy(bool))
+        order = np.lexsort((ids, us))
+        us, ids, idle = us[order], ids[order], idle[order]
+
+        now = set(apply_idle_rule(us, idle, run_start, alerted, threshold_us)[0])
+        changes += [(*a, "withdrawn") for a in before - now] + [(*a, "alert") for a in now - before]
+        if len(us):
+            kept_from = max(kept_from, int(us[-1]) - kept_us)
+        done = int(np.searchsorted(us, kept_from))
+        _, run_start, alerted = apply_idle_rule(us[:done], idle[:done], run_start, alerted, threshold_us)
+        open_alerts = [a for a in now if a[1] >= kept_from]
+        state.update((kept_from, run_start, bool(alerted), late, us[done:].tolist(), ids[done:].tolist(),
+                      idle[done:].tolist(), [a[0] for a in open_alerts], [a[1] for a in open_alerts]))
+        out = pd.DataFrame(changes, columns=["start_us", "alert_us", "change"]).astype(
+            {"start_us": "Int64", "alert_us": "Int64", "change": "object"})
+        out.insert(0, "vehicle_id", pd.Series([key[0]] * len(out), dtype="object"))
+        yield out
 
     return step
 
 
-def idle_alerts_stream(decoded: DataFrame, threshold_s: float = 600, lateness: str = "3 hours") -> DataFrame:
-    """Alerts as they become final. ``decoded`` is a decoded telemetry stream."""
-    rows = (decoded.withWatermark("event_time", lateness)
-            .filter(F.col("vehicle_id").isNotNull() & F.col("event_time").isNotNull())
-            .select("vehicle_id", "status", "ingest_id", "event_time",
-                    F.unix_micros("event_time").alias("_us")))
+def _events(decoded: DataFrame) -> DataFrame:
+    return (fd.archivable(decoded).filter(F.col("event_time").isNotNull())
+            .select("vehicle_id", "status", "ingest_id", F.unix_micros("event_time").alias("_us")))
+
+
+def idle_alert_changes(decoded: DataFrame, threshold_s: float = 600, kept_s: float = 3 * 3600) -> DataFrame:
+    """Alerts that fire or are withdrawn, and vehicles with events too late to merge, as a stream.
+
+    ``kept_s`` is how far behind a vehicle's newest event others can still be merged.
+    """
+    rows = _events(decoded).select("vehicle_id", "ingest_id", "_us",
+                                   F.col("status").eqNullSafe("idle").alias("idle"))
     return rows.groupBy("vehicle_id").applyInPandasWithState(
-        idle_alert_state_fn(threshold_s), ALERT_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
+        idle_alert_state_fn(threshold_s, kept_s), CHANGE_SCHEMA, STATE_SCHEMA, "update",
+        GroupStateTimeout.NoTimeout)
 
 
-def start_idle_alerts(messages: DataFrame, alerts_path: str, base: str, threshold_s: float = 600,
-                      lateness: str = "3 hours", available_now: bool = False,
+def start_idle_alerts(messages: DataFrame, table_path: str, base: str, threshold_s: float = 600,
+                      kept_s: float = 3 * 3600, available_now: bool = False,
                       trigger: str = "10 seconds") -> StreamingQuery:
-    alerts = idle_alerts_stream(fd.decode_telemetry(messages), threshold_s, lateness)
-    writer = (alerts.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint_of(base, "idle_alerts")))
+    """Appends each batch's changes to the table that ``current_idle_alerts`` reads."""
+    writer = (idle_alert_changes(fd.decode_telemetry(messages), threshold_s, kept_s).writeStream
+              .outputMode("update").option("checkpointLocation", checkpoint_of(base, "idle_alerts"))
+              .foreachBatch(batch_writer(table_path)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
-    return writer.start(alerts_path)
+    return writer.start()
+
+
+def current_idle_alerts(spark: SparkSession, table_path: str, decoded: DataFrame,
+                        threshold_s: float = 600) -> DataFrame:
+    """The alerts that stand: ``vehicle_id, run_start, alert_time, idle_seconds``.
+
+    ``decoded`` is the stored message log; it is read only for vehicles with events that came
+    too late for the stream.
+    """
+    changes = spark.read.schema(f"{CHANGE_SCHEMA}, batch_id long").parquet(table_path)
+    late = changes.filter("change = 'late'").select("vehicle_id").distinct()
+    alerts = (changes.filter("change <> 'late'").groupBy("vehicle_id", "start_us", "alert_us")
+              .agg(F.max_by("change", "batch_id").alias("change")).filter("change = 'alert'")
+              .select("vehicle_id", F.timestamp_micros("start_us").alias("run_start"),
+                      F.timestamp_micros("alert_us").alias("alert_time"),
+                      tenths_half_up(F.col("alert_us") - F.col("start_us")).alias("idle_seconds")))
+    if late.isEmpty():
+        return alerts
+    rebuilt = idle_alerts(_events(decoded).join(late, "vehicle_id", "left_semi"), [F.col("ingest_id")], threshold_s)
+    return alerts.join(late, "vehicle_id", "left_anti").unionByName(rebuilt)

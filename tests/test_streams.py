@@ -77,24 +77,41 @@ def test_feed_dedup_stream_keeps_first_copy(spark, landed):
     assert spark_rows(got) == spark_rows(want)
 
 
-def test_idle_stream_equals_batch_with_end_marker(spark, data_dir):
+@pytest.mark.parametrize("kept_s", [3 * 3600, 60])
+def test_idle_stream_equals_batch_in_any_session_zone(spark, data_dir, kept_s):
+    """With 60 s kept, many events come too late to merge, and their vehicles are worked out again."""
     feed = spark.read.parquet(os.path.join(data_dir, "sf0.01", "telemetry_feed.parquet"))
     base = tempfile.mkdtemp(prefix="idle-")
-    path = os.path.join(base, "feed")
+    path, table = os.path.join(base, "feed"), os.path.join(base, "alerts")
     land_in_order(feed, path, "ingest_id", 5)
-    # A made-up end-of-input heartbeat landing last: no vehicle and an event time far ahead,
-    # so the watermark passes every buffered event and all pending alerts become final.
-    marker = spark.createDataFrame(
-        [(10**12, 0, 10**12, None, '{"timestamp": 4102444800.0}')],
-        "ingest_id long, broker_partition int, broker_offset long, broker_ts timestamp, payload string")
-    marker.coalesce(1).write.mode("append").parquet(path)
-    alerts_path = os.path.join(base, "alerts")
-    query = idle_state.start_idle_alerts(stream_of(spark, path), alerts_path, base, threshold_s=600,
-                                         available_now=True)
-    runner.stop_after_batches(query, 2)
-    runner.drain(idle_state.start_idle_alerts(stream_of(spark, path), alerts_path, base, threshold_s=600,
-                                              available_now=True))
-    got = spark.read.schema(idle_state.ALERT_SCHEMA).parquet(alerts_path)
-    want = batch.feed_idle_alerts(fd.decode_telemetry(feed), 600)
-    assert want.count() > 100
-    assert spark_rows(got) == spark_rows(want.select(*got.columns))
+    decoded = fd.decode_telemetry(feed)
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        start = lambda: idle_state.start_idle_alerts(stream_of(spark, path), table, base, kept_s=kept_s,
+                                                     available_now=True)
+        runner.stop_after_batches(start(), 2)
+        runner.drain(start())
+        got = idle_state.current_idle_alerts(spark, table, decoded)
+        want = batch.feed_idle_alerts(decoded, 600)
+        assert want.count() > 100
+        assert spark_rows(got) == spark_rows(want.select(*got.columns))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_late_event_withdraws_an_alert(spark):
+    """Made-up events, in seconds: a trip at 500 that lands last splits a run that had alerted."""
+    base = tempfile.mkdtemp(prefix="idle-late-")
+    path, table = os.path.join(base, "feed"), os.path.join(base, "alerts")
+    event = '{"vehicle_id": "v", "status": "%s", "timestamp": %d}'
+    rows = [[(1, event % ("idle", 0)), (2, event % ("idle", 700))],
+            [(3, event % ("on_trip", 500)), (4, event % ("idle", 1400))]]
+    seen = []
+    for part in rows:
+        (spark.createDataFrame([(i, 0, i, None, p) for i, p in part], FEED_SCHEMA)
+         .coalesce(1).write.mode("append").parquet(path))
+        runner.drain(idle_state.start_idle_alerts(stream_of(spark, path), table, base, available_now=True))
+        alerts = idle_state.current_idle_alerts(spark, table, fd.decode_telemetry(spark.read.parquet(path)))
+        seen.append([tuple(r) for r in alerts.select(
+            F.unix_seconds("run_start"), F.unix_seconds("alert_time"), "idle_seconds").collect()])
+    assert seen == [[(0, 700, 700.0)], [(700, 1400, 700.0)]]
