@@ -25,8 +25,13 @@ def _on_text(docs: DataFrame, operation: Callable[[DataFrame], DataFrame]) -> Da
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents in which no language can be told, since they hold no words."""
+    """Drops documents in which no language can be told, since they hold no words.
+
+    Without labelled documents no language is known; then all documents with words stay.
+    """
     model = language_id.train(docs)
+    if not model.languages:
+        return docs.where(language_id.has_words(F.col("text")))
     return docs.where(language_id.prediction(F.col("text"), model)["lang_pred"] != language_id.UNDETERMINED)
 
 

@@ -212,6 +212,15 @@ def prediction(text: Column, model: LanguageModel) -> Column:
     return decide(text.cast("binary"))
 
 
+def has_words(text: Column) -> Column:
+    """Whether a text holds a letter, so that a language can be told; false for null."""
+    @F.pandas_udf("boolean")
+    def check(texts: pd.Series) -> pd.Series:
+        return pd.Series([any(map(str.isalpha, (t or b"").decode("utf-8", "replace"))) for t in texts], dtype=bool)
+
+    return check(text.cast("binary"))
+
+
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with the ``prediction`` for ``text``; columns of the same names are replaced."""
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]

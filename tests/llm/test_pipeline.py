@@ -2,6 +2,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fleetlens.llm import byte_bpe, queries
@@ -44,3 +45,10 @@ def test_stages_take_no_documents(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, folder).count() == 0
+
+
+def test_documents_without_labels_stay(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.identify_language(spark, docs, folder)
+    assert kept.dtypes == docs.dtypes
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 4, 5, 11, 13, 17]
