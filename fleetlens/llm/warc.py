@@ -21,6 +21,7 @@ from fleetlens.sources.tables import checkpoint_root, workspace
 
 MARK = b"WARC/1.1\r\n"
 END = "\r\n\r\n"
+MOST_BYTES = 10**18  # no record claims more, so the places of its successors fit a long
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = ("page_id long, record_type string, refers_to long, payload_bytes long, payload_digest string, "
           "record_bytes long, whole boolean")
@@ -79,8 +80,16 @@ def _field(head: bytes, name: bytes) -> bytes | None:
 
 
 def _number(value: bytes | None) -> int | None:
-    found = re.fullmatch(rb"(?:<urn:page:)?(-?\d{1,18})>?", value or b"")
-    return int(found[1]) if found else None
+    """A whole number in the range of a long, alone or in the name of a page."""
+    found = re.fullmatch(rb"(?:<urn:page:)?(-?\d{1,19})>?", value or b"")
+    number = int(found[1]) if found else None
+    return number if found and -2**63 <= number < 2**63 else None
+
+
+def _table(rows: list[tuple], columns: list[str]) -> pd.DataFrame:
+    """``rows`` with exact numbers: by default pandas rounds long ones in a column with nulls."""
+    return pd.DataFrame(rows, columns=columns, dtype=object).astype(
+        {c: "Int64" for c in ("page_id", "refers_to", "payload_bytes", "record_bytes")})
 
 
 def parse_record(data: bytes) -> tuple:
@@ -91,7 +100,7 @@ def parse_record(data: bytes) -> tuple:
     """
     head, found, rest = data.partition(b"\r\n\r\n")
     size = _number(_field(head, b"Content-Length"))
-    if not found or size is None or size < 0:
+    if not found or size is None or not 0 <= size <= MOST_BYTES:
         return (None,) * 6 + (False,)
     record_bytes = len(MARK) + len(head) + 4 + size + 4
     whole = len(MARK) + len(data) == record_bytes
@@ -127,9 +136,7 @@ def _candidates(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             due = at + fields[5] if fields[5] else None
             out.append((file, split, run, at, len(value) + len(MARK), *fields))
             at += len(value) + len(MARK)
-        yield pd.DataFrame(out, columns=["file", "split", "run", "at", "piece_bytes", *(
-            f.split()[0] for f in RECORD.split(", "))]).astype(
-                {c: "Int64" for c in ("page_id", "refers_to", "payload_bytes", "record_bytes")})
+        yield _table(out, ["file", "split", "run", "at", "piece_bytes", *(f.split()[0] for f in RECORD.split(", "))])
 
 
 def _reached(candidates: DataFrame) -> DataFrame:
@@ -199,7 +206,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     @F.pandas_udf(RECORD)
     def parsed(groups: pd.Series) -> pd.DataFrame:
         rows = [parse_record(MARK.join(bytes(p["value"]) for p in group)) for group in groups]
-        return pd.DataFrame(rows, columns=[f.split()[0] for f in RECORD.split(", ")])
+        return _table(rows, [f.split()[0] for f in RECORD.split(", ")])
 
     return records.where("whole").select(*columns).union(
         whole.select(parsed("parts").alias("record")).select(*[f"record.{c}" for c in columns]))

@@ -52,3 +52,21 @@ def test_no_pages_and_no_id(spark):
     folder = workspace(spark, "archives")
     warc.write_archives(spark.createDataFrame([(None, None, LONG), (None, "u", LONG)], empty.schema), folder)
     assert [(r.page_id, r.record_type) for r in warc.read_archives(spark, folder).collect()] == [(None, "response")] * 2
+
+
+def test_ids_are_exact_over_the_whole_range(spark):
+    largest, smallest = 2**63 - 1, -2**63
+    held = f"{INNER}{LONG}"
+    rows = [(largest, "u", LONG), (smallest, "u", LONG), (2**53 + 1, "u", "short"), (None, "u", "short"),
+            (largest - 1, "u", held), (smallest + 1, "u", held), (10**18, "u", INNER), (None, "u", INNER)]
+    folder = workspace(spark, "archives")
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), folder)
+    out = [(r.page_id, r.refers_to) for r in warc.read_archives(spark, folder).collect()]
+    assert sorted(out, key=str) == sorted([
+        (largest, None), (smallest, largest), (2**53 + 1, None), (None, None),
+        (largest - 1, None), (smallest + 1, largest - 1), (10**18, None), (None, None)], key=str)
+
+
+def test_numbers_beyond_a_long_are_none():
+    assert [warc._number(b"%d" % n) for n in (2**63 - 1, 2**63, -2**63, -2**63 - 1)] == [2**63 - 1, None, -2**63, None]
+    assert warc.parse_record(b"Content-Length: %d\r\n\r\n" % (2**63 - 1)) == (None,) * 6 + (False,)
