@@ -8,6 +8,10 @@ neighbouring windows that recur add up to the maximal repeats.
 
 The anchors reach the second pass as a filter of fixed size. If it fills up, more windows are
 compared than need be, with the same result.
+
+Windows meet in one task by their anchor. Those of anchors in many places meet by the window
+itself instead, after each batch of documents has counted its own, so no task gets a row for
+every document that holds a common passage.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ from pyspark.sql import functions as F
 from fleetlens.llm import hashing
 
 FILTER_BITS = 28
+FREQUENT_PLACES = 100  # an anchor in more places is frequent
+FREQUENT = np.uint64(0xFFFFFFFF << (32 - hashing.SEGMENT_BITS))  # turns an anchor into its mark as frequent
 
 
 def _block(window_words: int) -> int:
@@ -29,8 +35,15 @@ def _block(window_words: int) -> int:
     return max(1, (window_words + 1) // 2)
 
 
+def _after(values: np.ndarray, count: int) -> np.ndarray:
+    """Which of the sorted values follow at least ``count`` others equal to them."""
+    out = np.zeros(len(values), bool)
+    out[count:] = values[count:] == values[:-count]
+    return out
+
+
 def anchor_filter(docs: DataFrame, window_words: int, filter_bits: int = FILTER_BITS) -> bytes:
-    """Hashes of reference blocks whose words start in two or more places."""
+    """Hashes of reference blocks whose words start in two or more places; marks of frequent ones."""
     size = _block(window_words)
     bits = filter_bits - hashing.SEGMENT_BITS
 
@@ -43,8 +56,11 @@ def anchor_filter(docs: DataFrame, window_words: int, filter_bits: int = FILTER_
                     yield rolling, np.arange(len(rolling)) % size == 0
 
     def pack(rolling: np.ndarray, is_block: np.ndarray) -> Iterator[tuple[int, bytes, bytes]]:
-        blocks = dict(hashing.packed_by_segment(rolling[is_block]))
-        for segment, data in hashing.packed_by_segment(rolling):
+        blocks = dict(hashing.packed_by_segment(np.unique(rolling[is_block])))
+        # Further copies would not change what is frequent.
+        rolling = np.sort(rolling)
+        further = _after(rolling, FREQUENT_PLACES + 1)
+        for segment, data in hashing.packed_by_segment(rolling[~further]):
             yield segment, data, blocks.get(segment, b"")
 
     def emit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -57,11 +73,12 @@ def anchor_filter(docs: DataFrame, window_words: int, filter_bits: int = FILTER_
             for row in rows:
                 probes += map(hashing.unpacked, row["probes"])
                 blocks += map(hashing.unpacked, row["blocks"])
-            met = np.sort(np.concatenate(probes))
-            met = np.intersect1d(met[1:][met[1:] == met[:-1]], np.concatenate(blocks))
+            places, blocks = np.sort(np.concatenate(probes)), np.concatenate(blocks)
+            met = np.intersect1d(places[_after(places, 1)], blocks)
             if len(met):
+                frequent = np.intersect1d(places[_after(places, FREQUENT_PLACES)], blocks)
                 held = np.zeros(1 << bits, bool)
-                for slot in hashing.slots(met, bits):
+                for slot in hashing.slots(np.append(met, ~frequent), bits):
                     held[slot] = True
                 yield pd.DataFrame({"segment": [segment],
                                     "part": [np.packbits(held, bitorder="little").tobytes()]})
@@ -89,6 +106,26 @@ def _near_anchors(words: np.ndarray, anchors: hashing.HashFilter, window_words:
     return starts, hashing.window_hashes(words, window_words)[starts], anchor[starts]
 
 
+def _dealt(keys: np.ndarray, starts: np.ndarray, windows: np.ndarray, anchors: np.ndarray,
+           frequent: np.ndarray) -> pd.DataFrame:
+    """Rows of neighbouring windows, with the value ``meet`` by which equal windows find each other.
+
+    ``places`` is how often a window is known to occur, 2 standing for more. Of frequent windows
+    that recur among those given, one tells the other tasks; the rest need not meet any.
+    """
+    meet, places = anchors.view(np.int64).copy(), np.ones(len(keys), np.int32)
+    windows = windows.view(np.int64)
+    at = np.flatnonzero(frequent)
+    _, first, group, count = np.unique(windows[at], return_index=True, return_inverse=True, return_counts=True)
+    places[at] = np.minimum(count, 2)[group]
+    meet[at] = keys[at]
+    meet[at[first]] = windows[at[first]]
+    cut = np.flatnonzero((np.diff(meet) != 0) | (np.diff(keys) != 0) | (np.diff(starts) != 1) | (np.diff(places) != 0)) + 1
+    begin = np.append(0, cut)
+    return pd.DataFrame({"meet": meet[begin], "row_key": keys[begin], "start": starts[begin], "places": places[begin],
+                         "windows": np.split(windows, cut)})
+
+
 def repeated_windows(docs: DataFrame, window_words: int, filter_bits: int = FILTER_BITS) -> DataFrame:
     """``row_key, starts``: where windows start whose words also start in another place.
 
@@ -104,21 +141,17 @@ def repeated_windows(docs: DataFrame, window_words: int, filter_bits: int = FILT
                 words = (text or b"").split()
                 found = _near_anchors(hashing.word_hashes(words), known, window_words) \
                     if len(words) >= window_words else None
-                if found is None:
-                    continue
-                starts, windows, anchor = found
-                # One row for a run of windows with the same anchor.
-                cut = np.flatnonzero((np.diff(anchor) != 0) | (np.diff(starts) != 1)) + 1
-                first = np.append(0, cut)
-                out += zip(anchor[first].view(np.int64), [key] * len(first), starts[first],
-                           np.split(windows.view(np.int64), cut))
-            yield pd.DataFrame(out, columns=["anchor", "row_key", "start", "windows"])
-
-    runs = docs.mapInPandas(near, "anchor long, row_key long, start int, windows array<long>")
-    # Equal windows meet through their anchor; sorting and counting may spill to disk.
-    windows = runs.repartition("anchor").select(
-        "anchor", "row_key", "start", F.posexplode("windows").alias("at", "window"))
-    places = F.count("*").over(Window.partitionBy("anchor", "window"))
+                if found is not None:
+                    out.append((np.full(len(found[0]), key, np.int64), *found))
+            if out:
+                keys, starts, windows, anchor = map(np.concatenate, zip(*out))
+                yield _dealt(keys, starts, windows, anchor, known.holds(anchor ^ FREQUENT))
+
+    runs = docs.mapInPandas(near, "meet long, row_key long, start int, places int, windows array<long>")
+    # Sorting and counting may spill to disk.
+    windows = runs.repartition("meet").select(
+        "meet", "row_key", "start", "places", F.posexplode("windows").alias("at", "window"))
+    places = F.sum("places").over(Window.partitionBy("meet", "window"))
     return (windows.withColumn("places", places).where("places > 1")
             .groupBy("row_key").agg(F.collect_list(F.col("start") + F.col("at")).alias("starts")))
 

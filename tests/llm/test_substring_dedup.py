@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from fleetlens.llm import substring_dedup
@@ -36,3 +37,28 @@ def test_equals_counting_all_windows(spark, size, bits):
     assert out.columns == ["doc_id", "text", "n_words", "n_removed"]
     assert sorted(map(tuple, out.collect()), key=str) == by_counting(rows, size)
     assert substring_dedup.remove_repeats(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("batch", [7, 10000])
+def test_common_passage_is_spread_over_tasks(spark, monkeypatch, batch):
+    monkeypatch.setattr(substring_dedup, "FREQUENT_PLACES", 20)
+    rng = random.Random(3)
+    make = lambda n: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+    passage, rare = make(12), make(15)
+    rows = [(i, " ".join(make(20) + (passage if i % 3 else rare if i < 9 else []) + make(20))) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    try:
+        out = substring_dedup.remove_repeats(docs, 10).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert sorted(map(tuple, out), key=str) == [(i, t, n, gone) for i, t, n, gone in by_counting(rows, 10)]
+
+
+def test_equal_frequent_windows_meet_once_a_batch():
+    windows = np.tile(np.arange(5, dtype=np.uint64), 200)
+    keys, starts = np.repeat(np.arange(1000, 1200), 5), np.tile(np.arange(5), 200)
+    rows = substring_dedup._dealt(keys, starts, windows, np.full(1000, 9, np.uint64), np.ones(1000, bool))
+    assert rows["meet"].value_counts().max() == 1 and (rows["places"] == 2).all()
+    assert sum(map(len, rows["windows"])) == 1000
