@@ -3,7 +3,8 @@
 Stored vectors form blocks of consecutive rows. A block's largest and smallest value in each
 dimension bound what a query can score there. Each task takes its blocks in order of that
 bound, scores them whole from their vectors, and stops a query once the bound of what is left
-falls below its k-th best. Queries are a stated set and go out in batches of fixed size.
+falls below its k-th best. Queries go out in batches of fixed size, one after the other, and
+the results of each are stored before the next, so memory and plans don't grow with their number.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.sources.tables import workspace
+
 BLOCK_ROWS = 1024
 QUERY_BATCH = 4096
 EXACT = float(2**53)  # whole numbers below are exact in floating point
@@ -89,9 +92,13 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 20) -> DataFrame:
     spark = vectors.sparkSession
     queries = queries.dropDuplicates(["vec_id"]).withColumn(
         "batch", F.floor((F.row_number().over(Window.partitionBy(F.pmod(F.xxhash64("vec_id"), F.lit(64))).orderBy("vec_id")) - 1)
-                         / (QUERY_BATCH // 64)))
-    found = None
-    for (batch,) in queries.select("batch").distinct().orderBy("batch").collect():
+                         / (QUERY_BATCH // 64))).select("vec_id", "vector", "batch")
+    folder = workspace(spark, "search")
+    queries.repartition("batch").write.partitionBy("batch").parquet(f"{folder}/queries")
+    queries = spark.read.schema(queries.schema).parquet(f"{folder}/queries")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    batches = queries.select("batch").distinct().orderBy("batch").collect()
+    for (batch,) in batches:
         rows = queries.where(F.col("batch") == batch).select("vec_id", "vector").toPandas()  # QUERY_BATCH at most
         width = max(map(len, rows["vector"]))
         sent = spark.sparkContext.broadcast((rows["vec_id"].to_numpy(np.int64), _matrix(rows["vector"], width)))
@@ -113,9 +120,10 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 20) -> DataFrame:
             yield pd.DataFrame({"query_id": np.broadcast_to(query_ids[:, None], ids.shape)[held],
                                 "vec_id": ids[held], "score": scores[held].astype(np.int64)})
 
-        part = vectors.select("vec_id", "vector").mapInPandas(search, "query_id long, vec_id long, score long")
-        found = part if found is None else found.union(part)
-    if found is None:
+        found = vectors.select("vec_id", "vector").mapInPandas(search, "query_id long, vec_id long, score long")
+        (found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+         .write.mode("append").parquet(f"{folder}/found"))
+        sent.destroy()
+    if not batches:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return spark.read.parquet(f"{folder}/found")

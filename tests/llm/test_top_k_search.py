@@ -29,3 +29,12 @@ def test_few_vectors(spark, count):
     stored = spark.createDataFrame([(i, [1.0, 2.0]) for i in range(count)], "vec_id long, vector array<double>")
     out = top_k_search.top_k(stored, stored, k=3).collect()
     assert len(out) == count * min(3, count - 1)
+
+
+def test_plan_does_not_grow_with_queries(spark, monkeypatch):
+    monkeypatch.setattr(top_k_search, "QUERY_BATCH", 64)
+    stored = spark.createDataFrame([(i, [float(i % 7), 1.0]) for i in range(150)], "vec_id long, vector array<double>")
+    out = top_k_search.top_k(stored, stored, k=2)
+    assert out.count() == 300
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" not in plan and "MapInPandas" not in plan
