@@ -145,16 +145,16 @@ class LanguageModel:
 def train(docs: DataFrame, texts_per_language: int = 2000, penalty: float = 12.0) -> LanguageModel:
     """Learns from ``docs(text, lang)``, rows without either being left out.
 
-    About ``texts_per_language`` whole texts of each language are used, chosen by their hash;
-    their feature counts are summed by Spark, so the driver receives one number for each
-    language and feature.
+    About ``texts_per_language`` different texts of each language are used, chosen by their hash,
+    or all if there are fewer; copies count once. Feature counts are summed by Spark, so the
+    driver receives one number for each language and feature.
     """
     labelled = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text")
-    sizes = {lang: n for lang, n in labelled.groupBy("lang").count().collect()}
+    sizes = dict(map(tuple, labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text"))).collect()))
     if not sizes:
         return LanguageModel([], np.zeros((0, 0)), np.zeros((0, 0), bool), penalty)
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, texts_per_language / n))])
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)).distinct()
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -170,6 +170,8 @@ def train(docs: DataFrame, texts_per_language: int = 2000, penalty: float = 12.0
     counts = (sample.mapInPandas(count, "lang string, feature int, n long")
               .groupBy("lang", "feature").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(counts["lang"].unique())
+    if not languages:  # no labelled text holds a word
+        return LanguageModel([], np.zeros((0, 0)), np.zeros((0, 0), bool), penalty)
     table = np.zeros(((1 << FEATURE_BITS) + len(SCRIPTS) + 1, len(languages)))
     table[counts["feature"], [languages.index(x) for x in counts["lang"]]] = counts["n"]
     features, scripts = table[:1 << FEATURE_BITS] + 0.1, table[1 << FEATURE_BITS:]

@@ -56,3 +56,16 @@ def test_odd_rows(spark, model, monkeypatch):
     assert all(0 <= r.score <= 1 for r in out.values())
     empty = language_id.train(docs.limit(0).selectExpr("*", "'aa' AS lang"))
     assert {r.lang_pred for r in language_id.identify(docs, empty).collect()} == {"und"}
+
+
+def test_copies_count_once(spark):
+    rng = random.Random(12)
+    texts = [(sentence(rng, lang), lang) for lang in ("aa", "bb") for _ in range(6)]
+    train = lambda rows: language_id.train(spark.createDataFrame(rows, "text string, lang string"), texts_per_language=10)
+    once, copied = train(texts), train(texts + texts[:1] * 3000)
+    assert once.languages == copied.languages == ["aa", "bb"]
+    assert np.array_equal(once.weights, copied.weights)
+
+
+def test_labels_without_words(spark):
+    assert language_id.train(spark.createDataFrame([("12 34", "aa")], "text string, lang string")).languages == []
