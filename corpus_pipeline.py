@@ -1,7 +1,7 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode a corpus.
 
 Each stage gets all documents that the one before it kept and returns those it keeps itself,
-with the columns it was given; the last returns token ids. Stages are written as Parquet
+with the columns it was given; the last returns token ids and decodes them. Stages are written as Parquet
 below ``spark.checkpoint.dir``, so a later one never repeats the work of an earlier one.
 """
 
@@ -55,9 +55,10 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document; they decode to its text, which is left out."""
-    encoded = byte_bpe.encode_documents(docs.select("doc_id", "text"), rank_file())
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    """Token ids of each document, with a digest of the text decoded from them."""
+    encoded = byte_bpe.encode_documents(docs.select("doc_id", "text"), rank_file(), decoded="decoded")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids",
+                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 STAGES = [
@@ -65,7 +66,7 @@ STAGES = [
     ("line deduplication", drop_common_lines),
     ("near-duplicate removal", drop_near_duplicates),
     ("benchmark decontamination", drop_benchmark_text),
-    ("byte-level BPE encoding", encode),
+    ("byte-level BPE encoding and decoding", encode),
 ]
 
 

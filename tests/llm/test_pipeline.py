@@ -1,3 +1,4 @@
+import hashlib
 import os
 
 import numpy as np
@@ -39,6 +40,8 @@ def test_each_stage_takes_effect(spark, folder):
     machine = byte_bpe.transducer(queries.rank_file())
     encoded = corpus_pipeline.run(spark, folder).collect()
     assert {r.doc_id: machine.decode(np.array(r.ids)) for r in encoded} == {i: r.text for i, r in rows.items()}
+    assert {r.doc_id: r.decoded_sha256 for r in encoded} == {
+        i: hashlib.sha256(r.text.encode()).hexdigest() for i, r in rows.items()}
 
 
 def test_stages_take_no_documents(spark, folder):
