@@ -1,6 +1,6 @@
 """Column expressions shared by the operators. All are built-in Spark expressions."""
 
-from fleetlens.functions.json_fields import typed_field, parse_object, object_columns, decode_array
+from fleetlens.functions.json_fields import typed_field, parse_object, object_columns, parse_array
 from fleetlens.functions.time import (
     epoch_micros, event_time, micros_to_timestamp, day_index, tenths_half_up,
     seconds_between, floor_div,
@@ -9,7 +9,7 @@ from fleetlens.functions.money import to_money, money_to_double, currency
 from fleetlens.functions.geo import haversine_km
 
 __all__ = [
-    "typed_field", "parse_object", "object_columns", "decode_array", "epoch_micros", "event_time",
+    "typed_field", "parse_object", "object_columns", "parse_array", "epoch_micros", "event_time",
     "micros_to_timestamp", "day_index", "tenths_half_up", "seconds_between", "floor_div",
     "to_money", "money_to_double", "currency", "haversine_km",
 ]

@@ -9,12 +9,15 @@ never materialized, so large unknown fields (diagnostic blobs) cost only a skip.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 _NUMERIC = "^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 _INTEGRAL = "^(BIGINT|INT|SMALLINT|TINYINT)$"
+_END = "_end"  # key of the element that marks the end of a text
 
 
 def typed_field(value: Column, kind: str) -> Column:
@@ -41,18 +44,36 @@ def typed_field(value: Column, kind: str) -> Column:
     return F.when(ok, F.try_variant_get(value, "$", target))
 
 
-def parse_object(text: Column, fields: list[tuple[str, str]]) -> Column:
-    """Parse ``text`` once into an array that holds a struct of VARIANT fields.
+def _strict(text: Column, opening: str, element: str, closing: str) -> Column:
+    """Parses ``text`` as the first of two array elements; the second one holds the length of ``text``.
+
+    Read by itself, what follows the first JSON value would be ignored. Here the second element is
+    only found where the text was one valid value to its end.
+    """
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{opening}{{"{_END}":'), F.char_length(text).cast("string"),
+                       F.lit(f"}}{closing}]"))
+    return F.from_json(wrapped, f"array<{element}>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+
+
+def _ends(parsed: Column, end: Column, text: Column) -> Column:
+    """True when ``text`` was one valid JSON value."""
+    return F.coalesce((F.size(parsed) == 2) & (F.try_variant_get(end, "$", "long") == F.char_length(text)), F.lit(False))
 
-    As the only element of an array the text must be valid JSON to its end; read by itself, what
-    follows the first object would be ignored.
 
-    Select the result into its own column and pass that column to :func:`object_columns`,
-    so the parse runs once per row however many fields are read from it.
+def _variant_struct(fields: list[tuple[str, str]]) -> str:
+    return "struct<" + ", ".join(f"`{name}` variant" for name in [n for n, _ in fields] + [_END]) + ">"
+
+
+def parse_object(text: Column, fields: list[tuple[str, str]]) -> Column:
+    """Parse ``text`` once into a struct of VARIANT fields; null unless it is one valid JSON object.
+
+    Text after the object, single quotes, ``NaN`` and infinities make it invalid. Of a repeated key
+    the last value counts. Select the result into its own column and pass that column to
+    :func:`object_columns`, so the parse runs once per row however many fields are read from it.
     """
-    schema = ", ".join(f"`{name}` variant" for name, _ in fields)
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{schema}>>",
-                       {"allowSingleQuotes": "false"})
+    parsed = _strict(text, "", _variant_struct(fields), "")
+    return F.get(F.transform(F.array(parsed), lambda p: F.when(
+        _ends(p, F.get(p, F.lit(1))[_END], text), F.get(p, F.lit(0)))), F.lit(0))
 
 
 def object_columns(parsed: Column, fields: list[tuple[str, str]]) -> list[Column]:
@@ -61,21 +82,27 @@ def object_columns(parsed: Column, fields: list[tuple[str, str]]) -> list[Column
     ``is_object`` is false when the text was null, empty, not valid JSON or valid JSON that
     is not an object; such rows get all fields null.
     """
-    element = F.get(parsed, F.lit(0))
-    is_object = F.coalesce((F.size(parsed) == 1) & element.isNotNull(), F.lit(False))
-    cols = [F.when(is_object, typed_field(element[name], kind)).alias(name) for name, kind in fields]
-    return [is_object.alias("is_object"), *cols]
+    return [parsed.isNotNull().alias("is_object"), *[typed_field(parsed[name], kind).alias(name) for name, kind in fields]]
+
 
+def parse_array(text: Column, fields: list[tuple[str, str]]) -> Column:
+    """Parse ``text`` as one complete JSON array, each element as by :func:`parse_object`; null when it is none.
 
-def decode_array(text: Column) -> Column:
-    """Parse ``text`` as one complete JSON array of arbitrary values; null when it is not."""
-    return F.from_json(text, "array<variant>")
+    Elements that are not objects are null. An array of objects alone is parsed straight into
+    their fields; one that also holds other values is read as VARIANT first, which takes no
+    repeated keys: such an array counts as invalid.
+    """
+    def checked(element: str, end: Callable[[Column], Column]) -> Column:
+        parsed = _strict(text, "[", f"array<{element}>", "]")
+        return F.get(F.transform(F.array(parsed), lambda p: F.when(
+            _ends(p, end(F.get(F.get(p, F.lit(1)), F.lit(0))), text), F.get(p, F.lit(0)))), F.lit(0))
 
+    def fields_of(value: Column) -> Column:
+        return F.when(is_json_object(value), F.struct(*[
+            F.variant_get(value, f"$.{name}", "variant").alias(name) for name in [n for n, _ in fields] + [_END]]))
 
-def object_fields(element: Column, fields: list[tuple[str, str]]) -> list[Column]:
-    """Typed fields of a VARIANT that should hold a JSON object (by exact key)."""
-    return [typed_field(F.variant_get(element, f"$.{name}", "variant"), kind).alias(name)
-            for name, kind in fields]
+    return F.coalesce(checked(_variant_struct(fields), lambda e: e[_END]),
+                      F.transform(checked("variant", lambda e: F.try_variant_get(e, f"$.{_END}", "variant")), fields_of))
 
 
 def is_json_object(element: Column) -> Column:

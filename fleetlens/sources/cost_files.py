@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.json_fields import decode_array, is_json_object, object_fields
+from fleetlens.functions.json_fields import object_columns, parse_array
 from fleetlens.schemas import COST_FIELDS
 
 # costs_day_<digits>... ; the day is the digit run after the prefix.
@@ -51,16 +51,16 @@ def parse_cost_files(files: DataFrame, keep: tuple[str, ...] = ()) -> tuple[Data
     complete JSON array, with the reason; they contribute no records. ``keep`` names extra
     file columns (such as ``dropped_at``) to carry onto each record.
     """
-    parsed = files.select("file_name", *keep, "body", decode_array(F.col("body")).alias("_arr"))
+    parsed = files.select("file_name", *keep, "body", parse_array(F.col("body"), COST_FIELDS).alias("_arr"))
     rejected = (parsed.filter(F.col("_arr").isNull())
                 .select("file_name", *keep, F.lit("not_a_json_array").alias("reason")))
     # posexplode_outer keeps the optimizer from re-parsing the body for an inferred
     # "array not empty" filter; the empty and null rows it adds are dropped just below.
     elements = parsed.select("file_name", *keep, F.posexplode_outer("_arr").alias("record_no", "_e"))
-    records = (elements.filter(F.col("_e").isNotNull() & is_json_object(F.col("_e")))
+    records = (elements.filter(F.col("_e").isNotNull())
                .select("file_name", file_day(F.col("file_name")).alias("file_day"),
                        F.col("record_no").cast("int").alias("record_no"), *keep,
-                       *object_fields(F.col("_e"), COST_FIELDS)))
+                       *object_columns(F.col("_e"), COST_FIELDS)[1:]))
     return records, rejected
 
 
