@@ -17,7 +17,7 @@ from fleetlens.schemas import ALERT_COLUMNS, ARCHIVE_FIELDS, METRIC_COLUMNS
 from fleetlens.sources.cost_files import RECORD_COLUMNS
 from fleetlens.sources.feed import decode_telemetry
 from fleetlens.sources.tables import read_table, table_path, workspace
-from fleetlens.streaming import archive, costs, dedup, earnings, idle_state, metrics, no_data, runner
+from fleetlens.streaming import archive, costs, dedup, earnings, idle_state, live, metrics, no_data, runner
 from fleetlens.streaming.upserts import current_rows
 
 ARCHIVE_STREAM_COLUMNS = ["ingest_id", "vehicle_id"] + [c for c in ARCHIVE_FIELDS if c != "vehicle_id"]
@@ -79,17 +79,21 @@ def stream_windowed_utilization(spark: SparkSession, root: str) -> DataFrame:
     base = workspace(spark, "stream_windowed_utilization")
     table = os.path.join(base, "metrics")
     runner.drain(metrics.start_windowed_metrics(_feed_stream(spark, root), table, base, available_now=True))
-    return current_rows(spark, table, ["window_start", "zone"], METRIC_COLUMNS)
+    return metrics.windowed_metrics(spark, table)
 
 
 def speed_layer_metrics_stream(spark: SparkSession, root: str) -> DataFrame:
     base = workspace(spark, "speed_layer_metrics_stream")
     table = os.path.join(base, "metrics")
     runner.drain(metrics.start_speed_layer(_feed_stream(spark, root), table, base, available_now=True))
-    return spark.read.schema(
-        "window_start timestamp, window_end timestamp, zone string, active_vehicles long, "
-        "idle_ratio double, trips_in_window long, total_fare double, batch_id int").parquet(table) \
-        .select(*METRIC_COLUMNS)
+    return spark.read.schema(metrics.METRICS_SCHEMA).parquet(table).select(*METRIC_COLUMNS)
+
+
+def live_fleet_job(spark: SparkSession, root: str) -> DataFrame:
+    """Runs the live job over the whole feed: metrics and archive from one stream, compared zone by zone."""
+    base = workspace(spark, "live_fleet_job")
+    live.run_together(live.start_live_job(_feed_stream(spark, root), base, available_now=True), bounded=True)
+    return live.zone_agreement(spark, base)
 
 
 def stream_daily_earnings(spark: SparkSession, root: str) -> DataFrame:
@@ -144,10 +148,7 @@ def no_data_alert_stream(spark: SparkSession, root: str, timeout_s: float = 30,
     """Runs the watchdog over the replayed feed for ``run_s`` seconds of wall clock."""
     base = workspace(spark, "no_data_alert_stream")
     path = os.path.join(base, "alerts")
-    schema = "rule string, vehicle_id string, detail string, created_at timestamp"
-    # An empty first batch, so that the table exists on any file system before an alert does.
-    spark.createDataFrame([], schema).write.parquet(f"{path}/batch_id=-1")
     query = no_data.start_no_data(spark, _feed_stream(spark, root), path, base, timeout_s)
     time.sleep(run_s)
     query.stop()
-    return spark.read.schema(f"{schema}, batch_id long").parquet(path).select(*ALERT_COLUMNS).orderBy(F.col("created_at"))
+    return spark.read.schema(no_data.ALERTS_SCHEMA).parquet(path).select(*ALERT_COLUMNS).orderBy(F.col("created_at"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,32 +14,44 @@ from fleetlens.operators.utilization import is_idle, trip_of_on_trip, zone_utili
 from fleetlens.schemas import METRIC_COLUMNS
 from fleetlens.sources import feed as fd
 from fleetlens.streaming.runner import checkpoint_of
-from fleetlens.streaming.upserts import batch_writer
+from fleetlens.streaming.upserts import batch_writer, current_rows
 
 METRICS_TRIGGER = "10 seconds"
 
 
-def windowed_metrics_stream(decoded: DataFrame, width: str = "1 minute", lateness: str = "3 hours") -> DataFrame:
-    """Event-time tumbling-window zone metrics with a lateness allowance (update mode).
+METRICS_SCHEMA = ("window_start timestamp, window_end timestamp, zone string, active_vehicles long, idle_ratio double, "
+                  "trips_in_window long, total_fare double, batch_id long")
+PART_KEYS = ["window_start", "window_end", "zone", "vehicle_id", "trip"]
 
-    Exact distinct counts use the size of a collected set, because streaming aggregations
-    reject count(DISTINCT); the set is per (window, zone) and its state is dropped once the
-    watermark passes the window.
+
+def windowed_parts_stream(decoded: DataFrame, width: str = "1 minute", lateness: str = "3 hours") -> DataFrame:
+    """What each vehicle and trip adds to a window of event time in a zone (update mode).
+
+    State has one small row for each of them and no row for a whole zone, so a busy zone is spread
+    over all tasks. It is dropped once the watermark passes the window.
     """
     rows = decoded.filter(F.col("event_time").isNotNull()).withWatermark("event_time", lateness)
-    return (rows.groupBy(F.window("event_time", width).alias("w"), "zone")
-            .agg(F.size(F.collect_set("vehicle_id")).cast("long").alias("active_vehicles"),
-                 (F.count_if(is_idle()) / F.count(F.lit(1))).alias("idle_ratio"),
-                 F.size(F.collect_set(trip_of_on_trip())).cast("long").alias("trips_in_window"),
-                 money_to_double(F.sum(to_money(F.col("fare")))).alias("total_fare"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "zone", "active_vehicles", "idle_ratio", "trips_in_window", "total_fare"))
+    return (rows.groupBy(F.window("event_time", width).alias("w"), "zone", "vehicle_id", trip_of_on_trip().alias("trip"))
+            .agg(F.count(F.lit(1)).alias("events"), F.count_if(is_idle()).alias("idle"),
+                 F.sum(to_money(F.col("fare"))).alias("fare"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "zone", "vehicle_id", "trip",
+                    "events", "idle", "fare"))
+
+
+def windowed_metrics(spark: SparkSession, table_path: str) -> DataFrame:
+    """Zone metrics per window, put together from what the stream has stored."""
+    parts = current_rows(spark, table_path, PART_KEYS, [*PART_KEYS, "events", "idle", "fare"])
+    return (parts.groupBy("window_start", "window_end", "zone")
+            .agg(F.count_distinct("vehicle_id").alias("active_vehicles"), (F.sum("idle") / F.sum("events")).alias("idle_ratio"),
+                 F.count_distinct("trip").alias("trips_in_window"), money_to_double(F.sum("fare")).alias("total_fare"))
+            .select(*METRIC_COLUMNS))
 
 
 def start_windowed_metrics(messages: DataFrame, table_path: str, base: str, available_now: bool = False,
                            trigger: str = METRICS_TRIGGER, lateness: str = "3 hours") -> StreamingQuery:
-    metrics = windowed_metrics_stream(fd.decode_telemetry(messages), lateness=lateness)
-    writer = (metrics.writeStream.outputMode("update")
+    """Keeps the table that :func:`windowed_metrics` reads."""
+    parts = windowed_parts_stream(fd.decode_telemetry(messages), lateness=lateness)
+    writer = (parts.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_of(base, "windowed_metrics"))
               .foreachBatch(batch_writer(table_path)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
@@ -73,9 +85,9 @@ def microbatch_metrics_writer(table_path: str, label_s: int = 15, clock: Callabl
 
 def start_speed_layer(messages: DataFrame, table_path: str, base: str, available_now: bool = False,
                       trigger: str = METRICS_TRIGGER, label_s: int = 15,
-                      clock: Callable[[], dt.datetime] = utc_now) -> StreamingQuery:
+                      clock: Callable[[], dt.datetime] = utc_now, approx: bool = True) -> StreamingQuery:
     decoded = fd.decode_telemetry(messages)
     writer = (decoded.writeStream.option("checkpointLocation", checkpoint_of(base, "speed_layer"))
-              .foreachBatch(microbatch_metrics_writer(table_path, label_s, clock)))
+              .foreachBatch(microbatch_metrics_writer(table_path, label_s, clock, approx)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     return writer.start()

@@ -48,9 +48,7 @@ def test_windowed_stream_equals_batch(spark, landed):
     base = tempfile.mkdtemp(prefix="metrics-")
     table = os.path.join(base, "metrics")
     runner.drain(metrics.start_windowed_metrics(stream_of(spark, path), table, base, available_now=True))
-    got = current_rows(spark, table, ["window_start", "zone"],
-                       ["window_start", "window_end", "zone", "active_vehicles", "idle_ratio",
-                        "trips_in_window", "total_fare"])
+    got = metrics.windowed_metrics(spark, table)
     want = utilization.windowed_utilization(fd.decode_telemetry(feed))
     assert spark_rows(got) == spark_rows(want.select(*got.columns))
 
