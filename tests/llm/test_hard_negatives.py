@@ -34,12 +34,13 @@ def found(spark, rows, anchors, scale):
     return set(result)
 
 
-@pytest.mark.parametrize("size, spread", [(16, 1.0), (3, 1.0), (16, 2e7), (20, 1e12)])
+@pytest.mark.parametrize("size, spread", [(16, 1.0), (3, 1.0), (16, 2e6), (16, 2e7), (20, 1e12)])
 def test_same_rows_as_a_plain_search(spark, size, spread):
     draw = random.Random(5)
     rows = [(i, i % 3, [draw.gauss(0.3, 1) * spread for _ in range(size)]) for i in range(300)]
     expected = plain(rows, set(range(0, 300, 20)), 256)
-    assert expected and found(spark, rows, set(range(0, 300, 20)), 256) == expected
+    assert bool(expected) == (spread < 1e12)  # beyond, all scores are the limits of a long
+    assert found(spark, rows, set(range(0, 300, 20)), 256) == expected
 
 
 def test_ties_nulls_and_odd_vectors(spark):
