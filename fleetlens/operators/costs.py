@@ -95,3 +95,26 @@ def cost_source_diff(file_records: DataFrame, topic_records: DataFrame) -> DataF
                     .when(F.col("file_records") == 0, F.lit("topic_only"))
                     .otherwise(F.lit("mismatch")).alias("kind"),
                     F.col("file_records").cast("long"), F.col("topic_records").cast("long")))
+
+
+def cost_revision_log(records: DataFrame, merged: DataFrame) -> DataFrame:
+    """Every change that a revision file made to the record before it, with old and new values and the winner.
+
+    ``records`` are all parsed records with ``dropped_at``, ``merged`` the winners of :func:`merge_costs`.
+    Records of a vehicle and file day follow each other by drop time, file name and position. An
+    invalid or later superseded correction is listed too, but has not won.
+    """
+    values = ["fuel_cost", "maintenance_cost", "distance_covered", "service_flag", "sim_day"]
+    before = Window.partitionBy("vehicle_id", "file_day").orderBy("dropped_at", "file_name", "record_no")
+    chained = (records.where(F.col("vehicle_id").isNotNull() & F.col("file_day").isNotNull())
+               .withColumn("maintenance_cost", F.coalesce("maintenance_cost", F.lit(0.0)))
+               .withColumn("_old", F.lag(F.struct("file_name", *values)).over(before)))
+    same = F.struct(*values).eqNullSafe(F.struct(*[F.col(f"_old.{v}").alias(v) for v in values]))
+    changes = chained.where(F.col("_old").isNotNull() & is_revision(F.col("file_name")) & ~same)
+    winners = merged.select("vehicle_id", F.col("sim_day").alias("file_day"), F.col("source_file").alias("winner_file"),
+                            F.col("record_no").alias("_winner_no"))
+    won = (F.col("winner_file") == F.col("file_name")) & (F.col("_winner_no") == F.col("record_no"))
+    return changes.join(winners, ["vehicle_id", "file_day"], "left").select(
+        "file_name", "record_no", "vehicle_id", "file_day", F.col("_old.file_name").alias("old_file"),
+        *[c for v in values for c in (F.col(f"_old.{v}").alias(f"old_{v}"), F.col(v).alias(f"new_{v}"))],
+        "winner_file", F.coalesce(won, F.lit(False)).alias("won"))

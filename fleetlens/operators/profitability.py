@@ -130,6 +130,33 @@ def worst_vehicles(report: DataFrame, limit: int = 20) -> DataFrame:
                                           "days", "unprofitable_days")
 
 
+def profit_trend(report: DataFrame, last_day: int) -> DataFrame:
+    """Per vehicle: mean daily profit, its least-squares change a day and the forecast for the day after ``last_day``.
+
+    Vehicles still profitable on average whose forecast is a loss are marked. Spellings of a vehicle
+    that differ in case or outer spaces count as one. Lines come from exact sums; with one day there is none.
+    """
+    daily = (report.where(F.col("sim_day").between(0, last_day))
+             .groupBy(F.lower(F.trim("vehicle_id")).alias("vehicle_id"), "sim_day")
+             .agg(F.sum(to_money(F.col("net_profit"))).cast("decimal(18,6)").alias("_y")))
+    exact = lambda c: F.coalesce(c, F.lit(0)).cast("decimal(22,6)")
+    sums = daily.groupBy("vehicle_id").agg(
+        F.count(F.lit(1)).alias("days"), F.sum("sim_day").alias("_x"), F.sum(F.col("sim_day") * F.col("sim_day")).alias("_xx"),
+        exact(F.sum("_y")).alias("_y"), exact(F.sum(F.col("_y") * F.col("sim_day"))).alias("_xy"))
+    count = lambda c: c.cast("decimal(12,0)")
+    sums = sums.withColumns({"_rise": F.col("_xy") * count(F.col("days")) - F.col("_y") * count(F.col("_x")),
+                             "_run": F.col("days") * F.col("_xx") - F.col("_x") * F.col("_x"),
+                             "_ahead": F.col("days") * (last_day + 1) - F.col("_x")})
+    mean = money_to_double(F.col("_y")) / F.col("days")
+    change = F.when(F.col("days") > 1, F.col("_rise").cast("double") / F.col("_run"))
+    # The forecast times days * run, exactly: its sign decides.
+    forecast = F.col("_y") * count(F.col("_run")) + F.col("_rise").cast("decimal(26,6)") * count(F.col("_ahead"))
+    return sums.select(
+        "vehicle_id", "days", mean.alias("mean_profit"), change.alias("daily_change"),
+        F.when(F.col("days") > 1, forecast.cast("double") / (F.col("days") * F.col("_run"))).alias("forecast_profit"),
+        ((F.col("days") > 1) & (F.col("_y") >= 0) & (forecast < 0)).alias("becoming_unprofitable"))
+
+
 def with_row_number(limited: DataFrame, order: list[Column], name: str = "row_no") -> DataFrame:
     """Number the rows of an already limited (small, bounded) result in ``order``.
 

@@ -24,7 +24,7 @@ def number_top_k(df: DataFrame, order: list[Column], limit: int, name: str = "ro
     return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def number_all(df: DataFrame, order: list[Column], name: str = "row_no") -> DataFrame:
+def number_all(df: DataFrame, order: list[Column], name: str = "row_no", kind: str = "int") -> DataFrame:
     """Every row of ``df`` numbered from 1 in ``order``, without gathering them in one task.
 
     Rows are range-partitioned and sorted, checkpointed (so both passes see the same
@@ -42,7 +42,7 @@ def number_all(df: DataFrame, order: list[Column], name: str = "row_no") -> Data
               .drop("_n"))
     numbered = tagged.join(F.broadcast(counts), "_pid").withColumn(
         name, (F.col("_offset") + (F.col("_mono") - F.shiftleft(F.col("_pid").cast("long"), 33)) + 1)
-        .cast("int"))
+        .cast(kind))
     return numbered.drop("_pid", "_mono", "_offset")
 
 
@@ -95,6 +95,32 @@ def report_display(numbered_report: DataFrame) -> DataFrame:
         F.when(F.col("unprofitable"), F.lit("Unprofitable")).otherwise(F.lit("Profitable")).alias("status"))
 
 
+def time_of_day(time: Column) -> Column:
+    """UTC time as ``HH:MM:SS``, whatever the session's time zone."""
+    second = F.pmod(F.unix_seconds(time), F.lit(86400))
+    return F.format_string("%02d:%02d:%02d", F.floor(second / 3600), F.floor(second / 60) % 60, second % 60)
+
+
+def percentage(ratio: Column) -> Column:
+    """0.625 as ``62.5%``: one decimal, halves rounded up."""
+    return F.concat(F.round(ratio.cast("decimal(20,12)") * 100, 1).cast("decimal(20,1)").cast("string"), F.lit("%"))
+
+
+def dashboard(metrics: DataFrame, alerts: DataFrame, display: DataFrame) -> DataFrame:
+    """Numbered metrics, alerts and a displayed report as one table of text: ``panel, row_no, cells``."""
+    def panel(name: str, rows: DataFrame, *cells: Column) -> DataFrame:
+        return rows.select(F.lit(name).alias("panel"), "row_no",
+                           F.array(*[F.coalesce(c.cast("string"), F.lit("null")) for c in cells]).alias("cells"))
+
+    vehicle = F.when(F.coalesce("vehicle_id", F.lit("")) == "", "System").otherwise(F.col("vehicle_id"))
+    return (panel("utilization", metrics, F.col("zone"), time_of_day(F.col("window_end")), F.col("active_vehicles"),
+                  percentage(F.col("idle_ratio")), currency(F.col("total_fare")))
+            .unionByName(panel("alerts", alerts, time_of_day(F.col("created_at")), F.col("rule"),
+                               F.concat_ws(" - ", vehicle, F.col("detail"))))
+            .unionByName(panel("profitability", display, *[F.col(c) for c in (
+                "vehicle_label", "total_fare", "fuel_cost", "maintenance_cost", "total_cost", "net_profit", "status")])))
+
+
 def latest_report(report: DataFrame) -> DataFrame:
     """All rows of the newest day that has report rows (true maximum, day 0 included)."""
     newest = report.agg(F.max("sim_day").alias("_d"))

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.operators import alerts, costs, gaps, idle, profitability, quality, serving, trips
+from fleetlens.operators import activity, alerts, costs, gaps, idle, profitability, quality, serving, supply, trips
 from fleetlens.operators import utilization as util
 from fleetlens.schemas import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, PROFIT_COLUMNS
 from fleetlens.sources import cost_files as cf
@@ -268,25 +268,32 @@ def merged_costs(spark: SparkSession, root: str) -> DataFrame:
     return costs.merge_costs(valid)
 
 
-def cost_upsert(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
-    """Merges validated records into the cost table at ``location`` (default: a new one), returns the table.
+def merge_cost_table(spark: SparkSession, incoming: DataFrame, location: str) -> DataFrame:
+    """Merges winners of new records into the cost table at ``location`` and returns the table.
 
     Only records that are new or win over the stored ones are appended, so a rerun adds nothing;
     reading keeps the winner of each vehicle and day.
     """
-    location = location or workspace(spark, "costs")
-    incoming = merged_costs(spark, root)
     stored = spark.read.schema(incoming.schema)
     incoming.limit(0).write.mode("append").parquet(location)  # so that the table exists
     held = costs.upsert_costs(None, stored.parquet(location).withColumnRenamed("source_file", "file_name"))
     record = ["vehicle_id", "sim_day", "source_file", "record_no"]
     merged = costs.upsert_costs(held, incoming.withColumnRenamed("source_file", "file_name"))
     merged.join(held.select(*record), record, "left_anti").write.mode("append").parquet(location)
-    table = costs.upsert_costs(None, stored.parquet(location).withColumnRenamed("source_file", "file_name"))
+    return costs.upsert_costs(None, stored.parquet(location).withColumnRenamed("source_file", "file_name"))
+
+
+def cost_upsert(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Merges validated records into the cost table at ``location`` (default: a new one), returns the table."""
+    table = merge_cost_table(spark, merged_costs(spark, root), location or workspace(spark, "costs"))
     return table.select("vehicle_id", "sim_day", "fuel_cost", "maintenance_cost", "distance_covered",
                         "service_flag", "source_file")
 
 
+def cost_revision_log(spark: SparkSession, root: str) -> DataFrame:
+    return costs.cost_revision_log(cost_records(spark, root, keep=("dropped_at",)), merged_costs(spark, root))
+
+
 def cost_source_diff(spark: SparkSession, root: str) -> DataFrame:
     return costs.cost_source_diff(cost_records(spark, root), topic_costs(spark, root))
 
@@ -408,6 +415,39 @@ def report_completeness(spark: SparkSession, root: str) -> DataFrame:
     return profitability.report_completeness(days, all_days_report(spark, root))
 
 
+def profit_trend(spark: SparkSession, root: str, last_day: int = 11) -> DataFrame:
+    """Vehicles that are becoming unprofitable, by their reports up to ``last_day``."""
+    report = profitability.profitability_corrected(archive(spark, root), merged_costs(spark, root))
+    return profitability.profit_trend(report, last_day)
+
+
+def dashboard_snapshot(spark: SparkSession, root: str, rows: int = 10) -> DataFrame:
+    """The dashboard as text: newest metrics and alerts, ``rows`` each, and the latest report."""
+    report = latest_report(spark, root)
+    day = report.agg(F.max("sim_day")).first()[0]
+    numbered = serving.profitability_report(report, 0 if day is None else day, strict=False)
+    return serving.dashboard(serving.latest_utilization(windowed_utilization(spark, root), limit=rows),
+                             serving.recent_alerts(combined_alerts(spark, root), limit=rows), serving.report_display(numbered))
+
+
+# ---------------------------------------------------------------- vehicles and drivers over time
+
+def vehicle_utilization_share(spark: SparkSession, root: str) -> DataFrame:
+    return activity.utilization_share(archive(spark, root))
+
+
+def driver_shift_summary(spark: SparkSession, root: str) -> DataFrame:
+    return activity.driver_shifts(quality.telemetry_dedup(archive(spark, root)))
+
+
+def trip_fare_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return trips.fare_anomalies(quality.telemetry_dedup(archive(spark, root)))
+
+
+def pickup_supply(spark: SparkSession, root: str) -> DataFrame:
+    return supply.pickup_supply(quality.telemetry_dedup(archive(spark, root)))
+
+
 # ---------------------------------------------------------------- trips and distance
 
 def trip_rollup(spark: SparkSession, root: str) -> DataFrame:

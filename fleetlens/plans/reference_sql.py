@@ -243,18 +243,20 @@ WITH {COST_RECORDS_CTE}
 SELECT file_name, file_day, record_no, vehicle_id, fuel_cost, maintenance_cost, distance_covered, service_flag, sim_day
 FROM cost_records"""
 
-COST_VALIDATION_SQL = f"""
-WITH {COST_RECORDS_CTE},
+# Every cost record with the first rule it breaks.
+_JUDGED_CTE = f"""
+{COST_RECORDS_CTE},
 n AS (SELECT *, row_number() OVER (PARTITION BY file_name, vehicle_id, fuel_cost, maintenance_cost,
         distance_covered, service_flag, sim_day ORDER BY record_no) AS copy_no FROM cost_records),
-v AS (SELECT file_name, record_no, CASE
+judged AS (SELECT *, CASE
         WHEN vehicle_id IS NULL OR NOT regexp_full_match(vehicle_id, 'veh_[0-9]{{8}}') THEN 'bad_vehicle_id'
         WHEN fuel_cost IS NULL OR fuel_cost < 0 THEN 'bad_fuel'
         WHEN maintenance_cost < 0 THEN 'bad_maintenance'
         WHEN distance_covered IS NULL OR distance_covered < 0 THEN 'bad_distance'
         WHEN sim_day IS NULL OR sim_day IS DISTINCT FROM file_day THEN 'day_mismatch'
-        WHEN copy_no > 1 THEN 'duplicate' END AS reason FROM n)
-SELECT file_name, record_no, reason IS NULL AS valid, reason FROM v"""
+        WHEN copy_no > 1 THEN 'duplicate' END AS reason FROM n)"""
+
+COST_VALIDATION_SQL = f"WITH {_JUDGED_CTE} SELECT file_name, record_no, reason IS NULL AS valid, reason FROM judged"
 
 DECODE_COSTS_SQL = """
 WITH m AS (SELECT *, coalesce(json_valid(payload), false)
@@ -294,6 +296,118 @@ RECONCILIATION_SUMMARY_SQL = f"""WITH {_PROFIT_CTE}
 SELECT sim_day, count(*) AS vehicles, count(*) FILTER (WHERE unprofitable) AS unprofitable FROM report GROUP BY sim_day"""
 LATEST_REPORT_SQL = f"WITH {_PROFIT_CTE} SELECT * FROM report WHERE sim_day = (SELECT max(sim_day) FROM report)"
 
+# The merged cost table (newest valid record of each vehicle and day) and the reports built from it.
+_MERGED_CTE = f"""
+{_JUDGED_CTE},
+merged AS (SELECT vehicle_id, sim_day, fuel_cost, coalesce(maintenance_cost, 0) AS maintenance_cost,
+                  distance_covered, service_flag, file_name AS source_file, record_no
+           FROM judged WHERE reason IS NULL
+           QUALIFY row_number() OVER (PARTITION BY vehicle_id, sim_day
+                                      ORDER BY dropped_at DESC, file_name DESC, record_no DESC) = 1),
+earn AS (SELECT sim_day, vehicle_id, sum(CAST(fare AS DECIMAL(24, 8))) AS fare
+         FROM telemetry_archive WHERE sim_day IS NOT NULL GROUP BY ALL),
+amounts AS (SELECT coalesce(e.vehicle_id, c.vehicle_id) AS vehicle_id, coalesce(e.sim_day, c.sim_day) AS sim_day,
+                   coalesce(e.fare, 0) AS fare, coalesce(CAST(c.fuel_cost AS DECIMAL(24, 8)), 0) AS fuel,
+                   coalesce(CAST(c.maintenance_cost AS DECIMAL(24, 8)), 0) AS maint
+            FROM earn e FULL OUTER JOIN merged c ON e.sim_day = c.sim_day AND e.vehicle_id = c.vehicle_id)"""
+
+COST_UPSERT_SQL = f"WITH {_MERGED_CTE} SELECT * EXCLUDE (record_no) FROM merged"
+
+PROFITABILITY_CORRECTED_SQL = f"""WITH {_MERGED_CTE}
+SELECT vehicle_id, CAST(fare AS DOUBLE) AS total_fare, CAST(fuel AS DOUBLE) AS fuel_cost, CAST(maint AS DOUBLE) AS maintenance_cost,
+       CAST(fuel + maint AS DOUBLE) AS total_cost, CAST(fare - fuel - maint AS DOUBLE) AS net_profit,
+       fare - fuel - maint < 0 AS unprofitable, sim_day FROM amounts"""
+
+PROFIT_TREND_SQL = f"""WITH {_MERGED_CTE},
+d AS (SELECT lower(trim(vehicle_id, ' ')) AS vehicle_id, sim_day, CAST(sum(fare - fuel - maint) AS DOUBLE) AS y
+      FROM amounts WHERE sim_day BETWEEN 0 AND 11 GROUP BY ALL),
+t AS (SELECT vehicle_id, count(*) AS days, avg(y) AS mean_profit, CASE WHEN count(*) > 1 THEN regr_slope(y, sim_day) END AS daily_change,
+             CASE WHEN count(*) > 1 THEN regr_intercept(y, sim_day) + 12 * regr_slope(y, sim_day) END AS forecast_profit
+      FROM d GROUP BY vehicle_id)
+SELECT *, coalesce(mean_profit >= 0 AND forecast_profit < 0, false) AS becoming_unprofitable FROM t"""
+
+COST_REVISION_LOG_SQL = f"""WITH {_MERGED_CTE},
+r AS (SELECT * REPLACE (coalesce(maintenance_cost, 0) AS maintenance_cost) FROM cost_records
+      WHERE vehicle_id IS NOT NULL AND file_day IS NOT NULL),
+c AS (SELECT *, lag(file_name) OVER w AS old_file, lag(fuel_cost) OVER w AS old_fuel_cost,
+             lag(maintenance_cost) OVER w AS old_maintenance_cost, lag(distance_covered) OVER w AS old_distance_covered,
+             lag(service_flag) OVER w AS old_service_flag, lag(sim_day) OVER w AS old_sim_day
+      FROM r WINDOW w AS (PARTITION BY vehicle_id, file_day ORDER BY dropped_at, file_name, record_no))
+SELECT c.file_name, c.record_no, c.vehicle_id, c.file_day, old_file, old_fuel_cost, c.fuel_cost AS new_fuel_cost,
+       old_maintenance_cost, c.maintenance_cost AS new_maintenance_cost, old_distance_covered,
+       c.distance_covered AS new_distance_covered, old_service_flag, c.service_flag AS new_service_flag,
+       old_sim_day, c.sim_day AS new_sim_day, m.source_file AS winner_file,
+       coalesce(m.source_file = c.file_name AND m.record_no = c.record_no, false) AS won
+FROM c LEFT JOIN merged m ON m.vehicle_id = c.vehicle_id AND m.sim_day = c.file_day
+WHERE old_file IS NOT NULL AND regexp_matches(c.file_name, '_r[0-9]+\\.json$')
+  AND (old_fuel_cost IS DISTINCT FROM c.fuel_cost OR old_maintenance_cost IS DISTINCT FROM c.maintenance_cost
+    OR old_distance_covered IS DISTINCT FROM c.distance_covered OR old_service_flag IS DISTINCT FROM c.service_flag
+    OR old_sim_day IS DISTINCT FROM c.sim_day)"""
+
+# Intervals between a vehicle's events, cut at midnight; longer ones than an hour are silence.
+VEHICLE_UTILIZATION_SHARE_SQL = f"""
+WITH r AS (SELECT vehicle_id, status, {_US} AS us, lead({_US}) OVER (
+             PARTITION BY vehicle_id ORDER BY {_US}, ingested_at, status NULLS FIRST) AS nxt
+           FROM telemetry_archive WHERE timestamp IS NOT NULL),
+p AS (SELECT vehicle_id, status, CAST(d AS INTEGER) AS event_day,
+             least(nxt, 1772409600000000 + (d + 1) * 86400000000) - greatest(us, 1772409600000000 + d * 86400000000) AS part
+      FROM r, range(-2, 40) g(d) WHERE nxt - us <= 3600000000)
+SELECT event_day, vehicle_id, sum(part) / 1000000.0 AS reporting_s,
+       coalesce(sum(part) FILTER (WHERE status = 'idle'), 0) / sum(part) AS idle_share,
+       coalesce(sum(part) FILTER (WHERE status = 'enroute'), 0) / sum(part) AS enroute_share,
+       coalesce(sum(part) FILTER (WHERE status = 'on_trip'), 0) / sum(part) AS on_trip_share
+FROM p WHERE part > 0 GROUP BY event_day, vehicle_id"""
+
+DRIVER_SHIFT_SUMMARY_SQL = f"""
+WITH e AS ({TELEMETRY_DEDUP_SQL}),
+r AS (SELECT driver_id, fare, {_US} AS us, CAST(floor(({_US} - 1772409600000000) / 86400000000.0) AS INTEGER) AS event_day
+      FROM e WHERE driver_id IS NOT NULL AND timestamp IS NOT NULL),
+s AS (SELECT *, lead(us) OVER (PARTITION BY event_day, driver_id ORDER BY us) - us AS step FROM r)
+SELECT event_day, driver_id, make_timestamp(min(us)) AS first_event, make_timestamp(max(us)) AS last_event,
+       coalesce(sum(step) FILTER (WHERE step <= 3600000000), 0) / 3600000000.0 AS active_hours,
+       CAST(sum(CAST(fare AS DECIMAL(24, 8))) AS DOUBLE) AS total_fare
+FROM s GROUP BY event_day, driver_id"""
+
+_KM = """2 * 6371.0 * asin(sqrt(pow(sin(radians({1}.lat - {0}.lat) / 2), 2)
+         + cos(radians({0}.lat)) * cos(radians({1}.lat)) * pow(sin(radians({1}.lon - {0}.lon) / 2), 2)))"""
+
+# Every trip against the state of every other vehicle at its pickup.
+PICKUP_SUPPLY_SQL = f"""
+WITH e AS ({TELEMETRY_DEDUP_SQL}),
+r AS (SELECT lower(trim(vehicle_id, ' ')) AS vehicle_id, trip_id, status, zone, lat, lon, ingested_at, {_US} AS us FROM e
+      WHERE timestamp IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL AND NOT (lat = 0 AND lon = 0)),
+o AS (SELECT *, lead(us) OVER (PARTITION BY vehicle_id ORDER BY us, ingested_at, status NULLS FIRST, zone NULLS FIRST, lat, lon) AS nxt
+      FROM r),
+p AS (SELECT * FROM r WHERE status = 'on_trip' AND trip_id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY us, ingested_at, status, zone NULLS FIRST, lat, lon) = 1),
+n AS (SELECT p.trip_id, {_KM.format("p", "o")} AS km FROM p JOIN o
+      ON o.vehicle_id <> p.vehicle_id AND o.status = 'idle' AND o.us <= p.us AND (o.nxt IS NULL OR o.nxt > p.us) AND p.us - o.us <= 600000000)
+SELECT p.trip_id, p.vehicle_id, p.zone, make_timestamp(p.us) AS pickup_time, count(n.km) AS idle_vehicles, min(n.km) AS nearest_km
+FROM p LEFT JOIN n ON n.trip_id = p.trip_id AND n.km <= 2 GROUP BY ALL"""
+
+TRIP_FARE_ANOMALIES_SQL = f"""
+WITH e AS ({TELEMETRY_DEDUP_SQL}),
+r AS (SELECT *, {_US} AS us FROM e WHERE status = 'on_trip' AND trip_id IS NOT NULL AND timestamp IS NOT NULL),
+q AS (SELECT *, lag(lat) OVER w AS plat, lag(lon) OVER w AS plon FROM r
+      WHERE lat IS NOT NULL AND lon IS NOT NULL AND NOT (lat = 0 AND lon = 0)
+      WINDOW w AS (PARTITION BY trip_id ORDER BY us, ingested_at, lat, lon)),
+k AS (SELECT trip_id, sum(2 * 6371.0 * asin(sqrt(pow(sin(radians(lat - plat) / 2), 2)
+         + cos(radians(plat)) * cos(radians(lat)) * pow(sin(radians(lon - plon) / 2), 2)))) AS km FROM q GROUP BY trip_id),
+t AS (SELECT trip_id, CAST(sum(CAST(fare AS DECIMAL(24, 8))) AS DOUBLE) AS fare, (max(us) - min(us)) / 60000000.0 AS minutes,
+             first(zone ORDER BY us, ingested_at) FILTER (WHERE zone IS NOT NULL) AS zone,
+             CAST((min(us) // 3600000000) % 24 AS INTEGER) AS hour FROM r GROUP BY trip_id),
+f AS (SELECT trip_id, zone, hour, fare / nullif(minutes, 0) AS fare_per_minute, fare / nullif(km, 0) AS fare_per_km
+      FROM t LEFT JOIN k USING (trip_id)),
+l AS (SELECT *, CASE WHEN fare_per_minute > 0 THEN ln(fare_per_minute) END AS lm, CASE WHEN fare_per_km > 0 THEN ln(fare_per_km) END AS lk FROM f),
+b AS (SELECT *, quantile_cont(lm, 0.25) OVER g AS m1, quantile_cont(lm, 0.75) OVER g AS m3,
+             quantile_cont(lk, 0.25) OVER g AS k1, quantile_cont(lk, 0.75) OVER g AS k3
+      FROM l WINDOW g AS (PARTITION BY zone, hour)),
+a AS (SELECT trip_id, zone, hour, fare_per_minute, fare_per_km,
+        CASE WHEN fare_per_minute <= 0 OR lm < m1 - 3 * (m3 - m1) THEN 'low' WHEN lm > m3 + 3 * (m3 - m1) THEN 'high' END AS minute_flag,
+        CASE WHEN fare_per_km <= 0 OR lk < k1 - 3 * (k3 - k1) THEN 'low' WHEN lk > k3 + 3 * (k3 - k1) THEN 'high' END AS km_flag FROM b)
+SELECT * FROM a WHERE minute_flag IS NOT NULL OR km_flag IS NOT NULL"""
+
+
 
 def reference_sql() -> dict[str, str]:
     """Query name to DuckDB statement, for the queries whose result SQL can state exactly."""
@@ -329,4 +443,12 @@ def reference_sql() -> dict[str, str]:
         "unprofitable_vehicles": UNPROFITABLE_VEHICLES_SQL,
         "reconciliation_summary": RECONCILIATION_SUMMARY_SQL,
         "latest_report": LATEST_REPORT_SQL,
+        "cost_upsert": COST_UPSERT_SQL,
+        "profitability_corrected": PROFITABILITY_CORRECTED_SQL,
+        "profit_trend": PROFIT_TREND_SQL,
+        "cost_revision_log": COST_REVISION_LOG_SQL,
+        "vehicle_utilization_share": VEHICLE_UTILIZATION_SHARE_SQL,
+        "driver_shift_summary": DRIVER_SHIFT_SUMMARY_SQL,
+        "pickup_supply": PICKUP_SUPPLY_SQL,
+        "trip_fare_anomalies": TRIP_FARE_ANOMALIES_SQL,
     }

@@ -46,3 +46,13 @@ def diff(a: Counter, b: Counter, limit: int = 5) -> str:
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
     return f"only spark: {only_a}\nonly duckdb: {only_b}"
+
+
+def agree(a: Counter, b: Counter) -> bool:
+    """Equal rows; numbers may differ in the last digits that sines and logarithms leave open."""
+    def close(x, y) -> bool:
+        return x == y or (isinstance(x, float) and isinstance(y, float) and math.isclose(x, y, rel_tol=1e-9))
+
+    left = sorted((a - b).elements(), key=repr)
+    right = sorted((b - a).elements(), key=repr)
+    return len(left) == len(right) and all(len(x) == len(y) and all(map(close, x, y)) for x, y in zip(left, right))

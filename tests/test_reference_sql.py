@@ -5,7 +5,7 @@ import pytest
 from fleetlens.plans import batch
 from fleetlens.plans.reference_sql import reference_sql
 
-from compare import diff, duckdb_rows, spark_rows
+from compare import agree, diff, duckdb_rows, spark_rows
 
 NAMES = sorted(reference_sql())
 
@@ -15,4 +15,4 @@ def test_matches_reference_sql(spark, sf_dir, name):
     df = getattr(batch, name)(spark, sf_dir)
     got = spark_rows(df)
     want = duckdb_rows(sf_dir, reference_sql()[name], df.columns)
-    assert got == want, diff(got, want)
+    assert agree(got, want), diff(got, want)
