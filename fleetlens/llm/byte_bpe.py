@@ -150,9 +150,9 @@ class Transducer:
             self.states.append((pending, ahead))
         return number, emitted
 
-    def piece(self, text: str) -> tuple[int, ...]:
+    def piece(self, text: str) -> list[int]:
         """Token ids of one piece, read byte by byte."""
-        state, out, moves, new = 0, (), self.moves, []
+        state, out, moves, new = 0, [], self.moves, []
         known = len(self.states)
         for byte in text.encode():
             key = state << 8 | byte

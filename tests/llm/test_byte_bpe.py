@@ -1,5 +1,6 @@
 import os
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,19 @@ def test_equals_the_tokenizer_library(rank_file, texts, monkeypatch):
     assert [machine.decode(np.array(ids), step=1) for ids in expected] == texts
 
 
+def test_very_long_words(rank_file):
+    """Time grows with the length: a million letters take seconds."""
+    machine = byte_bpe.transducer(rank_file)
+    library = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=machine.ranks, special_tokens={})
+    rng = random.Random(8)
+    for word in ("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=50_000)), "=" * 50_000, "ab" * 30_000):
+        assert machine.encode(word).tolist() == library.encode_ordinary(word)
+    began = time.process_time()
+    million = "".join(rng.choices("etaoin", k=1_000_000))
+    assert machine.decode(machine.encode(million)) == million
+    assert time.process_time() - began < 60
+
+
 def test_documents_return_whole(spark, rank_file, texts):
     rows = [(i, t, "x") for i, t in enumerate(texts)] + [(None, None, None), (0, texts[0], "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
