@@ -56,9 +56,8 @@ class QualityModel:
         return float(1 / (1 + np.exp(-(total / len(chunks) @ self.output + self.offset))))
 
 
-def fit(texts: list[bytes], labels: np.ndarray, epochs: int = 6, chunks_per_text: int = 4,
-        rate: float = 0.01, seed: int = 1) -> QualityModel:
-    """Learns filters and weights by gradient descent (Adam) on some chunks of each text."""
+def fit(texts: list[bytes], labels: np.ndarray, epochs: int = 4, rate: float = 0.01, seed: int = 1) -> QualityModel:
+    """Learns filters and weights by gradient descent (Adam) on all chunks of each text."""
     rng = np.random.default_rng(seed)
     share = float(np.clip(np.mean(labels), 0.01, 0.99)) if len(labels) else 0.5
     model = QualityModel(rng.normal(0, 0.3, (WIDTH, 256, FILTERS)).astype(np.float32), np.zeros(FILTERS, np.float32),
@@ -66,13 +65,8 @@ def fit(texts: list[bytes], labels: np.ndarray, epochs: int = 6, chunks_per_text
     if len(set(np.asarray(labels).tolist())) < 2:
         model.output[:] = 0
         return model
-    rows, targets = [], []
-    for text, label in zip(texts, labels):
-        chunks = _chunks(text)
-        picked = rng.permutation(len(chunks))[:chunks_per_text]
-        rows.append(chunks[picked])
-        targets += [label] * len(picked)
-    rows, targets = np.concatenate(rows), np.array(targets, np.float32)
+    chunked = [_chunks(text) for text in texts]
+    rows, targets = np.concatenate(chunked), np.repeat(np.asarray(labels, np.float32), [len(c) for c in chunked])
     names = ("tables", "bias", "output", "offset")
     mean = {n: np.zeros_like(getattr(model, n)) for n in names}
     square = {n: np.zeros_like(getattr(model, n)) for n in names}
@@ -101,22 +95,20 @@ def fit(texts: list[bytes], labels: np.ndarray, epochs: int = 6, chunks_per_text
     return model
 
 
-def train(docs: DataFrame, labels: DataFrame, texts_per_label: int = 1500, longest: int = 1 << 16) -> QualityModel:
+def train(docs: DataFrame, labels: DataFrame, texts_per_label: int = 1500) -> QualityModel:
     """Learns from ``docs(doc_id, text)`` and ``labels(doc_id, quality)``, quality being 0 or 1.
 
     About ``texts_per_label`` documents of each label, chosen by the hash of their doc_id, go to
-    the driver, of each at most ``longest`` characters from a place that its hash picks. Rows
-    with a null are left out; a doc_id labelled twice is used once.
+    the driver with their whole texts. Rows with a null are left out; a doc_id labelled twice is used once.
     """
     known = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").select("doc_id", "quality").dropDuplicates(["doc_id"])
     sizes = {q: n for q, n in known.groupBy("quality").count().collect()}
     share = F.when(F.col("quality") == 1, min(1.0, texts_per_label / max(1, sizes.get(1, 0)))).otherwise(
         min(1.0, texts_per_label / max(1, sizes.get(0, 0))))
     sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
-    start = F.pmod(F.xxhash64("text"), F.greatest(F.lit(1), F.length("text") - longest)) + 1
     # The sample's size is set by texts_per_label, so it may be sent to every task.
     rows = (docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-            .select("doc_id", F.substring("text", start.cast("int"), F.lit(longest)).cast("binary").alias("text"), "quality")
+            .select("doc_id", F.col("text").cast("binary").alias("text"), "quality")
             .toPandas().sort_values(["doc_id", "text"]))
     return fit([bytes(t) for t in rows["text"]], rows["quality"].to_numpy(np.float32))
 

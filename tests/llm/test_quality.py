@@ -30,3 +30,19 @@ def test_every_byte_lies_in_a_chunk_with_its_neighbours():
         text = bytes(np.random.default_rng(size).integers(1, 256, size, np.uint8))
         joined = b"".join(bytes(c[:quality.STEP]) for c in quality._chunks(text)) + bytes(quality._chunks(text)[-1][quality.STEP:])
         assert joined.rstrip(b"\0") == text
+
+
+def test_score_equals_a_plain_convolution():
+    rng = np.random.default_rng(7)
+    model = quality.QualityModel(rng.normal(size=(quality.WIDTH, 256, quality.FILTERS)), rng.normal(size=quality.FILTERS),
+                                 rng.normal(size=quality.FILTERS), 0.3)
+    for size in (0, 3, 40, 1500):
+        text = bytes(rng.integers(1, 256, size, np.uint8))
+        starts = range(0, max(1, size - quality.WIDTH + 1), quality.STEP)
+        pooled = []
+        for start in starts:
+            chunk = text[start:start + quality.CHUNK].ljust(quality.CHUNK, b"\0")
+            pooled.append([max(0, bias + max(sum(model.tables[i, chunk[at + i], f] for i in range(quality.WIDTH))
+                                             for at in range(quality.STEP))) for f, bias in enumerate(model.bias)])
+        expected = 1 / (1 + np.exp(-(np.mean(pooled, axis=0) @ model.output + 0.3)))
+        assert np.isclose(model.score(text), expected)
