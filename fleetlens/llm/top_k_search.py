@@ -82,6 +82,22 @@ def search_blocks(queries: np.ndarray, query_ids: np.ndarray, blocks: list[tuple
     return scores, ids
 
 
+def search_exactly(queries: np.ndarray, query_ids: np.ndarray, blocks: list[tuple[np.ndarray, np.ndarray]],
+                   k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``(query id, ids, scores)`` of each query's best k, with scores too large for floating point.
+
+    All vectors are scored in whole numbers; scores beyond the range of a long count as its limits.
+    """
+    whole = np.frompyfunc(int, 1, 1)
+    limits = int(np.iinfo(np.int64).min), int(np.iinfo(np.int64).max)
+    ids, vectors = np.concatenate([i for i, _ in blocks]), whole(np.concatenate([v for _, v in blocks]))
+    for query_id, query in zip(query_ids, whole(queries)):
+        scores = np.clip(vectors @ query, *limits).astype(np.int64)
+        others = np.flatnonzero(ids != query_id)
+        best = others[np.lexsort((ids[others], ~scores[others]))[:k]]  # ~ turns the order round without overflow
+        yield query_id, ids[best], scores[best]
+
+
 def top_k(queries: DataFrame, vectors: DataFrame, k: int = 20) -> DataFrame:
     """``query_id, rank, vec_id, score``: for each query its ``k`` highest inner products.
 
@@ -114,7 +130,9 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 20) -> DataFrame:
                 return
             largest = max(np.abs(m).max() for _, m in blocks) * np.abs(matrix).max() * width
             if largest >= EXACT:
-                raise ValueError("components are too large for exact scores")
+                for query_id, ids, scores in search_exactly(matrix, query_ids, blocks, k):
+                    yield pd.DataFrame({"query_id": query_id, "vec_id": ids, "score": scores})
+                return
             scores, ids = search_blocks(matrix, query_ids, blocks, k)
             held = np.isfinite(scores)
             yield pd.DataFrame({"query_id": np.broadcast_to(query_ids[:, None], ids.shape)[held],

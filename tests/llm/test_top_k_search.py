@@ -38,3 +38,18 @@ def test_plan_does_not_grow_with_queries(spark, monkeypatch):
     assert out.count() == 300
     plan = out._jdf.queryExecution().optimizedPlan().toString()
     assert "Union" not in plan and "MapInPandas" not in plan
+
+
+@pytest.mark.parametrize("spread", [5e6, 1e10])
+def test_large_components(spark, spread):
+    """Scores beyond the range of a long count as its limits; ties go to the smaller id."""
+    rng = np.random.default_rng(2)
+    vectors = {i: (rng.normal(size=64) * spread).tolist() for i in range(60)}
+    stored = top_k_search.quantized(spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>"))
+    out = top_k_search.top_k(stored.where("vec_id % 20 = 0"), stored, k=5).collect()
+    whole = {i: [math.floor(64 * x) for x in v] for i, v in vectors.items()}
+    expected = []
+    for q in (0, 20, 40):
+        scored = sorted((-min(max(sum(a * b for a, b in zip(whole[q], v)), -2**63), 2**63 - 1), i) for i, v in whole.items() if i != q)
+        expected += [(q, r, i, -s) for r, (s, i) in enumerate(scored[:5], 1)]
+    assert sorted(map(tuple, out)) == expected
