@@ -107,14 +107,16 @@ def positives_in(stored: Columns, anchor: np.ndarray, row, count: int) -> Iterat
 
 def negatives_in(stored: Columns, anchor: np.ndarray, row, count: int, low: int, high: int) -> Iterator[tuple]:
     """``(positive id, its score, id, score)`` of the best rows of other labels in each positive's window."""
-    windows = [(p["id"], p["score"], low * int(p["score"]), high * int(p["score"])) for p in row.positives if p["score"] >= 0]
+    # The whole scores from low to high percent of the positive's.
+    windows = [(p["id"], p["score"], -(-low * int(p["score"]) // 100), high * int(p["score"]) // 100)
+               for p in row.positives if p["score"] >= 0]
     if not windows:
         return
-    least, most = min(w[2] for w in windows) // 100, -(-max(w[3] for w in windows) // 100)
+    least, most = min(w[2] for w in windows), max(w[3] for w in windows)
     other = np.flatnonzero((stored.labels != row.label) & (stored.ids != row.vec_id))
     rows, scores = stored.scan(anchor, other, lambda lowest, highest: ((highest >= least) & (lowest <= most)).astype(bool))
     for positive, score, start, end in windows:
-        inside = np.flatnonzero(np.array([start <= 100 * int(s) <= end for s in scores], bool))
+        inside = np.flatnonzero(((scores >= start) & (scores <= end)).astype(bool))
         for i in inside[_first(scores[inside], stored.ids[rows[inside]], count)]:
             yield positive, score, stored.ids[rows[i]], scores[i]
 
