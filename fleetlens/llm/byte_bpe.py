@@ -34,9 +34,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 ASCII_SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+"
                        r"|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
 NEVER = 1 << 30  # above all ranks
-MAX_TRANSITIONS = 300_000
-MAX_PIECES = 200_000
-MAX_PAIRS = 200_000
+MAX_TRANSITIONS = 150_000
+MAX_PIECES = 120_000
+MAX_PAIRS = 80_000
 LONGEST_KEPT_PIECE = 40
 SLICE_BYTES = 4 << 20  # text encoded before its rows leave the task
 
@@ -237,6 +237,7 @@ def encode_documents(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_PAT
                 if decoded:
                     columns.append(pa.array([machine.decode(x) for x in ids], pa.string()))
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+        pa.default_memory_pool().release_unused()  # the process goes on with other tasks
 
     return kept.mapInArrow(encode, schema)
 
