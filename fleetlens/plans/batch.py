@@ -69,7 +69,7 @@ def telemetry_rejects(spark: SparkSession, root: str, location: str | None = Non
             .select("ingest_id", "broker_ts", "payload", "reason"))
 
 
-def archive_backfill(spark: SparkSession, root: str) -> DataFrame:
+def archive_backfill(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """Whole message log into the archive by day: first delivery per broker position only.
 
     Redelivered copies are dropped before decoding; touched sim_day partitions are replaced,
@@ -79,8 +79,7 @@ def archive_backfill(spark: SparkSession, root: str) -> DataFrame:
     rows = fd.archivable(fd.decode_telemetry(firsts)).select(
         "ingest_id", "broker_partition", "broker_offset", "broker_ts", "vehicle_id", "trip_id",
         "driver_id", "lat", "lon", "speed", "status", "fare", "zone", "timestamp", "sim_day")
-    location = os.path.join(workspace(spark, "archive_backfill"), "archive")
-    replace_partitions(rows, location, "sim_day")
+    location = location or os.path.join(workspace(spark, "archive_backfill"), "archive")
     replace_partitions(rows, location, "sim_day")
     return spark.read.schema(rows.schema).parquet(location).select(*rows.columns)
 

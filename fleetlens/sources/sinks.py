@@ -13,10 +13,11 @@ def replace_partitions(df: DataFrame, location: str, partition_by: str | list[st
     """Write ``df`` partitioned by ``partition_by``, replacing only partitions present in ``df``.
 
     Dynamic partition overwrite makes reruns idempotent: writing a day twice leaves one copy,
-    and days absent from ``df`` are untouched.
+    and days absent from ``df`` are untouched. Rows are gathered by partition first, large ones over
+    several tasks, so that a partition gets few files of a good size.
     """
     cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", *cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*cols).parquet(location))
 
 

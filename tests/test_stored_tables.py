@@ -65,3 +65,13 @@ def test_newest_day_comes_from_earnings_or_costs(spark):
     assert profitability.newest_day(archive, costs) == 6
     assert profitability.newest_day(archive, costs.limit(0)) == 5
     assert profitability.newest_day(archive.limit(0), costs.limit(0)) is None
+
+
+def test_backfill_run_twice_leaves_one_copy(spark, sf_dir, tmp_path):
+    location = str(tmp_path / "archive")
+    first = batch.archive_backfill(spark, sf_dir, location)
+    rows, feed = sorted(first.collect(), key=lambda r: r.ingest_id), spark.read.parquet(f"{sf_dir}/telemetry_feed.parquet")
+    assert len({(r.broker_partition, r.broker_offset) for r in rows}) == len(rows) > 0
+    lowest = {(r[0], r[1]): r[2] for r in feed.groupBy("broker_partition", "broker_offset").agg({"ingest_id": "min"}).collect()}
+    assert all(lowest[r.broker_partition, r.broker_offset] == r.ingest_id for r in rows)
+    assert sorted(batch.archive_backfill(spark, sf_dir, location).collect(), key=lambda r: r.ingest_id) == rows
