@@ -4,6 +4,9 @@ A first pass over all lines fills two Bloom filters: a hash already in the once-
 enters the twice-seen filter. Only lines in the second are shuffled, and confirmed exactly by
 counting their documents. Both filters have a fixed size; when they fill up, more lines are
 shuffled, but results stay the same.
+
+The counts then go back to the documents that hold the lines. The most common lines, of which
+there can only be a few, are broadcast, so their holders never meet in one task.
 """
 
 from __future__ import annotations
@@ -17,9 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm import hashing
+from fleetlens.sources.tables import workspace
 
 ASCII_SPACE = b" \t\n\v\f\r"
 FILTER_BITS = 27
+MOST_COMMON = 10_000  # lines with over one in so many of all occurrences; there can't be more of them
 
 
 def line_key(line: bytes) -> bytes:
@@ -64,6 +69,30 @@ def seen_twice(docs: DataFrame, min_chars: int, filter_bits: int = FILTER_BITS)
     return hashing.collect_filter(parts, filter_bits)
 
 
+def _with_keeper(found: DataFrame, min_docs: int) -> DataFrame:
+    """``found(row_id, key)`` with ``keeper``: the last of a key's documents, null if they are too few."""
+    spark = found.sparkSession
+    path = f"{workspace(spark, 'lines')}/keys"
+    # Partial counts per task come first, so a line found everywhere doesn't crowd one task.
+    (found.groupBy("key")
+     .agg(F.count("*").alias("places"), F.count_distinct("row_id").alias("n"), F.max("row_id").alias("last"))
+     .where(F.col("places") >= min_docs)
+     .select("key", "places", F.when(F.col("n") >= min_docs, F.col("last")).alias("keeper"))
+     .write.parquet(path))
+    keys = spark.read.parquet(path)
+    total = keys.agg(F.sum("places")).first()[0] or 0
+    is_common = F.col("places") * MOST_COMMON > total
+    common = keys.where(is_common).select("key", F.struct("keeper").alias("common"))
+    others = keys.where(~is_common & F.col("keeper").isNotNull()).select(
+        F.col("key").alias("meet"), F.col("keeper").alias("other_keeper"))
+    # Rows of common lines are settled by now; a digest of their document spreads them over all tasks.
+    spread = F.unhex(F.md5(F.col("row_id").cast("string").cast("binary")))
+    return (found.join(F.broadcast(common), "key", "left")
+            .withColumn("meet", F.when(F.col("common").isNull(), F.col("key")).otherwise(spread))
+            .join(others, "meet", "left")
+            .select("row_id", "key", F.coalesce("common.keeper", "other_keeper").alias("keeper")))
+
+
 def dedup_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3,
                 filter_bits: int = FILTER_BITS) -> DataFrame:
     """``docs`` without recurring lines; adds ``n_lines`` and ``n_dropped``.
@@ -94,10 +123,7 @@ def dedup_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3,
     row_id = F.coalesce(F.col("doc_id"), F.lit(-(2 ** 63)))
     found = (docs.select(row_id.alias("row_id"), F.col("text").cast("binary").alias("text"))
              .mapInPandas(suspect, "row_id long, key binary"))
-    # Partial counts per task come first, so a line found everywhere doesn't crowd one task.
-    recurring = (found.groupBy("key").agg(F.count_distinct("row_id").alias("n"), F.max("row_id").alias("keeper"))
-                 .where(F.col("n") >= min_docs).select("key", "keeper"))
-    drops = (found.join(recurring, "key").where("row_id <> keeper")
+    drops = (_with_keeper(found, min_docs).where("row_id <> keeper")
              .groupBy("row_id").agg(F.collect_set("key").alias("_drop")))
 
     @F.pandas_udf("text string, n_lines long, n_dropped long")

@@ -47,6 +47,15 @@ def test_equals_counting_in_a_dictionary(spark, rows, bits):
     assert line_dedup.dedup_lines(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("most_common", [1, 5, 10_000])
+def test_common_and_rare_lines_follow_the_same_rule(spark, rows, monkeypatch, most_common):
+    monkeypatch.setattr(line_dedup, "MOST_COMMON", most_common)
+    docs = spark.createDataFrame(rows + [(None, "many rows but only one document")] * 40, "doc_id long, text string")
+    out = line_dedup.dedup_lines(docs)
+    assert sorted(map(tuple, out.collect()), key=str) == by_dictionary(
+        rows + [(None, "many rows but only one document")] * 40)
+
+
 def test_packed_hashes_return():
     rng = np.random.default_rng(1)
     hashes = rng.integers(0, 2**64, 5000, np.uint64)
