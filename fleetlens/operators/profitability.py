@@ -34,10 +34,11 @@ def first_drop_costs(records: DataFrame) -> DataFrame:
             .select("vehicle_id", "sim_day", "fuel_cost", "maintenance_cost"))
 
 
-def with_profit(df: DataFrame) -> DataFrame:
+def with_profit(df: DataFrame, *keep: str) -> DataFrame:
     """total_cost, net_profit and unprofitable from total_fare, fuel_cost and maintenance_cost.
 
     Nulls count as zero; arithmetic is decimal; unprofitable is net_profit strictly below 0.
+    Columns named in ``keep`` stay.
     """
     zero = F.lit(0).cast("decimal(24,8)")
     fare = F.coalesce(to_money(F.col("total_fare")), zero)
@@ -53,7 +54,7 @@ def with_profit(df: DataFrame) -> DataFrame:
         money_to_double(total).alias("total_cost"),
         money_to_double(net).alias("net_profit"),
         (net < 0).alias("unprofitable"),
-        "sim_day",
+        "sim_day", *keep,
     )
 
 

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.operators import activity, alerts, costs, gaps, idle, profitability, quality, serving, supply, trips
+from fleetlens.operators import activity, alerts, costs, gaps, idle, ledger, profitability, quality, serving, supply, trips
 from fleetlens.operators import utilization as util
 from fleetlens.schemas import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, PROFIT_COLUMNS
 from fleetlens.sources import cost_files as cf
@@ -303,6 +303,18 @@ def vehicle_earnings(spark: SparkSession, root: str) -> DataFrame:
     return profitability.vehicle_earnings(archive(spark, root))
 
 
+def fleet_ledger(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Closes the books of all days into the ledger at ``location`` (default: a new one) and returns it.
+
+    The ledger is stored by day. A rerun replaces the days it has rows for.
+    """
+    location = location or workspace(spark, "ledger")
+    books = ledger.fleet_ledger(ledger.all_events(archive(spark, root), decoded_feed(spark, root)),
+                                merged_costs(spark, root))
+    replace_partitions(books, location, "event_day")
+    return spark.read.schema(books.schema).parquet(location).select(*books.columns)
+
+
 def store_report(report: DataFrame, location: str, label: str) -> None:
     """Replace the report partitions of the days present in ``report`` and log the counts."""
     replace_partitions(report.select(*PROFIT_COLUMNS), location, "sim_day")

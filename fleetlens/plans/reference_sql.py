@@ -318,6 +318,32 @@ SELECT vehicle_id, CAST(fare AS DOUBLE) AS total_fare, CAST(fuel AS DOUBLE) AS f
        CAST(fuel + maint AS DOUBLE) AS total_cost, CAST(fare - fuel - maint AS DOUBLE) AS net_profit,
        fare - fuel - maint < 0 AS unprofitable, sim_day FROM amounts"""
 
+_EVENT_FIELDS = "trip_id, driver_id, vehicle_id, lat, lon, speed, status, fare, zone, timestamp, sim_day"
+
+FLEET_LEDGER_SQL = f"""WITH {DECODED_FEED_CTE}, {_MERGED_CTE},
+events AS (SELECT {_EVENT_FIELDS} FROM telemetry_archive WHERE vehicle_id IS NOT NULL AND timestamp IS NOT NULL
+           UNION SELECT {_EVENT_FIELDS} FROM decoded WHERE vehicle_id IS NOT NULL AND timestamp IS NOT NULL),
+e AS (SELECT CAST(floor((timestamp - 1772409600) / 86400) AS INTEGER) AS event_day, lower(trim(vehicle_id, ' ')) AS vehicle_id,
+             count(*) AS events, coalesce(sum(CAST(fare AS DECIMAL(24, 8))), 0) AS fare FROM events GROUP BY 1, 2),
+b AS (SELECT coalesce(e.event_day, m.sim_day) AS event_day, coalesce(e.vehicle_id, m.vehicle_id) AS vehicle_id,
+             coalesce(events, 0) AS events, coalesce(fare, 0) AS fare,
+             coalesce(CAST(fuel_cost AS DECIMAL(24, 8)), 0) AS fuel, coalesce(CAST(maintenance_cost AS DECIMAL(24, 8)), 0) AS maint,
+             CASE WHEN m.vehicle_id IS NULL THEN 'costs' WHEN e.vehicle_id IS NULL THEN 'telemetry' END AS missing
+      FROM e FULL OUTER JOIN merged m ON e.event_day = m.sim_day AND e.vehicle_id = m.vehicle_id)
+SELECT event_day, vehicle_id, events, CAST(fare AS DOUBLE) AS total_fare, CAST(fuel AS DOUBLE) AS fuel_cost,
+       CAST(maint AS DOUBLE) AS maintenance_cost, CAST(fuel + maint AS DOUBLE) AS total_cost,
+       CAST(fare - fuel - maint AS DOUBLE) AS net_profit, fare - fuel - maint < 0 AS unprofitable, missing FROM b"""
+
+LIVE_FLEET_MAP_SQL = f"""WITH {DECODED_FEED_CTE},
+v AS (SELECT * REPLACE (lower(trim(vehicle_id, ' ')) AS vehicle_id) FROM decoded
+      WHERE vehicle_id IS NOT NULL AND event_time IS NOT NULL),
+s AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY vehicle_id ORDER BY event_time DESC, ingest_id) = 1),
+p AS (SELECT * FROM v WHERE lat IS NOT NULL AND lon IS NOT NULL AND NOT (lat = 0 AND lon = 0)
+      QUALIFY row_number() OVER (PARTITION BY vehicle_id ORDER BY event_time DESC, ingest_id) = 1)
+SELECT s.vehicle_id, s.event_time AS last_seen, s.status, s.zone, s.driver_id, s.trip_id, p.event_time AS position_time,
+       p.lat, p.lon, ((SELECT epoch_us(max(broker_ts)) FROM telemetry_feed) - epoch_us(s.event_time)) / 1000000 AS silent_s
+FROM s LEFT JOIN p ON s.vehicle_id = p.vehicle_id"""
+
 PROFIT_TREND_SQL = f"""WITH {_MERGED_CTE},
 d AS (SELECT lower(trim(vehicle_id, ' ')) AS vehicle_id, sim_day, CAST(sum(fare - fuel - maint) AS DOUBLE) AS y
       FROM amounts WHERE sim_day BETWEEN 0 AND 11 GROUP BY ALL),
@@ -445,6 +471,8 @@ def reference_sql() -> dict[str, str]:
         "latest_report": LATEST_REPORT_SQL,
         "cost_upsert": COST_UPSERT_SQL,
         "profitability_corrected": PROFITABILITY_CORRECTED_SQL,
+        "fleet_ledger": FLEET_LEDGER_SQL,
+        "live_fleet_map": LIVE_FLEET_MAP_SQL,
         "profit_trend": PROFIT_TREND_SQL,
         "cost_revision_log": COST_REVISION_LOG_SQL,
         "vehicle_utilization_share": VEHICLE_UTILIZATION_SHARE_SQL,

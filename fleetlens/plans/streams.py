@@ -17,7 +17,7 @@ from fleetlens.schemas import ALERT_COLUMNS, ARCHIVE_FIELDS, METRIC_COLUMNS
 from fleetlens.sources.cost_files import RECORD_COLUMNS
 from fleetlens.sources.feed import decode_telemetry
 from fleetlens.sources.tables import read_table, table_path, workspace
-from fleetlens.streaming import archive, costs, dedup, earnings, idle_state, live, metrics, no_data, runner
+from fleetlens.streaming import archive, costs, dedup, earnings, fleet_map, idle_state, live, metrics, no_data, runner
 from fleetlens.streaming.upserts import current_rows
 
 ARCHIVE_STREAM_COLUMNS = ["ingest_id", "vehicle_id"] + [c for c in ARCHIVE_FIELDS if c != "vehicle_id"]
@@ -96,6 +96,20 @@ def live_fleet_job(spark: SparkSession, root: str) -> DataFrame:
     return live.zone_agreement(spark, base)
 
 
+def live_fleet_map(spark: SparkSession, root: str) -> DataFrame:
+    """The map of the fleet after the whole feed, with a stop and a restart on the way."""
+    base = workspace(spark, "live_fleet_map")
+    table = os.path.join(base, "map")
+
+    def start() -> StreamingQuery:
+        messages = _table_stream(spark, root, "telemetry_feed", max_files_per_trigger=1)
+        return fleet_map.start_fleet_map(messages, table, base, available_now=True)
+
+    runner.stop_after_batches(start(), 1)
+    runner.drain(start())
+    return fleet_map.fleet_map(spark, table)
+
+
 def stream_daily_earnings(spark: SparkSession, root: str) -> DataFrame:
     base = workspace(spark, "stream_daily_earnings")
     table = os.path.join(base, "earnings")
