@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 _NUMERIC = "^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 _INTEGRAL = "^(BIGINT|INT|SMALLINT|TINYINT)$"
+_MAP = "map<string, variant>"
 _END = "_end"  # key of the element that marks the end of a text
 
 
@@ -71,7 +72,16 @@ def parse_object(text: Column, fields: list[tuple[str, str]]) -> Column:
     the last value counts. Select the result into its own column and pass that column to
     :func:`object_columns`, so the parse runs once per row however many fields are read from it.
     """
-    parsed = _strict(text, "", _variant_struct(fields), "")
+    return _whole_object(text, _variant_struct(fields))
+
+
+def parse_object_map(text: Column) -> Column:
+    """As :func:`parse_object`, but a map of all keys to their VARIANT values; repeated keys stay repeated."""
+    return _whole_object(text, _MAP)
+
+
+def _whole_object(text: Column, element: str) -> Column:
+    parsed = _strict(text, "", element, "")
     return F.get(F.transform(F.array(parsed), lambda p: F.when(
         _ends(p, F.get(p, F.lit(1))[_END], text), F.get(p, F.lit(0)))), F.lit(0))
 
@@ -92,17 +102,33 @@ def parse_array(text: Column, fields: list[tuple[str, str]]) -> Column:
     their fields; one that also holds other values is read as VARIANT first, which takes no
     repeated keys: such an array counts as invalid.
     """
+    def fields_of(value: Column) -> Column:
+        return F.when(is_json_object(value), F.struct(*[
+            F.variant_get(value, f"$.{name}", "variant").alias(name) for name in [n for n, _ in fields] + [_END]]))
+
+    return _whole_array(text, _variant_struct(fields), fields_of)
+
+
+def parse_array_of_maps(text: Column) -> Column:
+    """As :func:`parse_array`, but each element is a map of all its keys to their VARIANT values."""
+    return _whole_array(text, _MAP, lambda value: F.when(is_json_object(value), F.try_variant_get(value, "$", _MAP)))
+
+
+def _whole_array(text: Column, element: str, from_variant: Callable[[Column], Column]) -> Column:
     def checked(element: str, end: Callable[[Column], Column]) -> Column:
         parsed = _strict(text, "[", f"array<{element}>", "]")
         return F.get(F.transform(F.array(parsed), lambda p: F.when(
             _ends(p, end(F.get(F.get(p, F.lit(1)), F.lit(0))), text), F.get(p, F.lit(0)))), F.lit(0))
 
-    def fields_of(value: Column) -> Column:
-        return F.when(is_json_object(value), F.struct(*[
-            F.variant_get(value, f"$.{name}", "variant").alias(name) for name in [n for n, _ in fields] + [_END]]))
+    return F.coalesce(checked(element, lambda e: e[_END]), F.transform(
+        checked("variant", lambda e: F.try_variant_get(e, f"$.{_END}", "variant")), from_variant))
+
 
-    return F.coalesce(checked(_variant_struct(fields), lambda e: e[_END]),
-                      F.transform(checked("variant", lambda e: F.try_variant_get(e, f"$.{_END}", "variant")), fields_of))
+def json_type(value: Column) -> Column:
+    """JSON's name for the type of a VARIANT: string, number, boolean, object, array or null."""
+    kind = F.schema_of_variant(value)
+    return (F.when(kind == "STRING", "string").when(kind.rlike(_NUMERIC), "number").when(kind == "BOOLEAN", "boolean")
+            .when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array").otherwise("null"))
 
 
 def is_json_object(element: Column) -> Column:

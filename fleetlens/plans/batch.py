@@ -8,9 +8,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.operators import activity, alerts, costs, gaps, idle, ledger, profitability, quality, serving, supply, trips
+from fleetlens.operators import activity, alerts, costs, drift, gaps, idle, ledger, profitability, quality, serving, supply, trips
 from fleetlens.operators import utilization as util
-from fleetlens.schemas import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, PROFIT_COLUMNS
+from fleetlens.functions.json_fields import parse_array_of_maps, parse_object_map
+from fleetlens.schemas import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, COST_FIELDS, PROFIT_COLUMNS, TELEMETRY_FIELDS
 from fleetlens.sources import cost_files as cf
 from fleetlens.sources import feed as fd
 from fleetlens.sources.sinks import replace_partitions, write_text_messages
@@ -303,6 +304,16 @@ def vehicle_earnings(spark: SparkSession, root: str) -> DataFrame:
     return profitability.vehicle_earnings(archive(spark, root))
 
 
+def schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """New keys, missing keys and other types in telemetry, cost messages and cost files, per day of arrival."""
+    message = [F.col("broker_ts").alias("arrived"), parse_object_map(F.col("payload")).alias("record")]
+    # The outer form keeps the optimizer from parsing each file again to see whether it is empty.
+    element = [F.col("dropped_at").alias("arrived"), F.explode_outer(parse_array_of_maps(F.col("body"))).alias("record")]
+    return (drift.schema_drift(feed(spark, root).select(*message), "telemetry", TELEMETRY_FIELDS, optional=("service_flag",))
+            .unionByName(drift.schema_drift(read_table(spark, root, "cost_messages").select(*message), "cost_message", COST_FIELDS))
+            .unionByName(drift.schema_drift(cost_drops(spark, root).select(*element), "cost_file", COST_FIELDS)))
+
+
 def fleet_ledger(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """Closes the books of all days into the ledger at ``location`` (default: a new one) and returns it.
 

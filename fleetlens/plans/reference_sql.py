@@ -334,6 +334,27 @@ SELECT event_day, vehicle_id, events, CAST(fare AS DOUBLE) AS total_fare, CAST(f
        CAST(maint AS DOUBLE) AS maintenance_cost, CAST(fuel + maint AS DOUBLE) AS total_cost,
        CAST(fare - fuel - maint AS DOUBLE) AS net_profit, fare - fuel - maint < 0 AS unprofitable, missing FROM b"""
 
+SCHEMA_DRIFT_SQL = f"""WITH {DECODED_FEED_CTE}, {COST_RECORDS_CTE},
+r AS (SELECT 'telemetry' AS source, broker_ts AS arrived, CAST(payload AS JSON) AS e FROM feed_obj WHERE is_object
+      UNION ALL SELECT 'cost_message', broker_ts, CASE WHEN json_valid(payload) THEN CAST(payload AS JSON) END FROM cost_messages
+      UNION ALL SELECT 'cost_file', dropped_at, e FROM elems),
+o AS (SELECT * FROM r WHERE json_type(e) = 'OBJECT'),
+t AS (SELECT 'telemetry' AS source, unnest(['trip_id', 'driver_id', 'vehicle_id', 'status', 'zone']) AS field, 'string' AS kind
+      UNION ALL SELECT 'telemetry', unnest(['lat', 'lon', 'speed', 'fare', 'timestamp', 'sim_day']), 'number'
+      UNION ALL SELECT 'telemetry', 'service_flag', 'boolean'
+      UNION ALL SELECT unnest(['cost_message', 'cost_file']), 'vehicle_id', 'string'
+      UNION ALL SELECT unnest(['cost_message', 'cost_file']), 'service_flag', 'boolean'
+      UNION ALL SELECT s, unnest(['fuel_cost', 'maintenance_cost', 'distance_covered', 'sim_day']), 'number'
+                FROM unnest(['cost_message', 'cost_file']) x(s)),
+k AS (SELECT source, arrived, e, unnest(json_keys(e)) AS field FROM o),
+f AS (SELECT source, arrived, field, CASE json_type(e, '$."' || field || '"') WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+             WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'NULL' THEN 'null' ELSE 'number' END AS found FROM k),
+d AS (SELECT f.*, kind IS NOT NULL AS agreed FROM f LEFT JOIN t USING (source, field) WHERE kind IS NULL OR found NOT IN (kind, 'null')
+      UNION ALL SELECT o.source, arrived, field, 'missing', true FROM o JOIN t USING (source)
+      WHERE NOT list_contains(json_keys(e), field) AND NOT (source = 'telemetry' AND field = 'service_flag'))
+SELECT source, CAST(floor((epoch_us(arrived) / 1000000 - 1772409600) / 86400) AS INTEGER) AS day, field, found, agreed,
+       count(*) AS records, min(arrived) AS first_seen FROM d GROUP BY ALL"""
+
 LIVE_FLEET_MAP_SQL = f"""WITH {DECODED_FEED_CTE},
 v AS (SELECT * REPLACE (lower(trim(vehicle_id, ' ')) AS vehicle_id) FROM decoded
       WHERE vehicle_id IS NOT NULL AND event_time IS NOT NULL),
@@ -472,6 +493,7 @@ def reference_sql() -> dict[str, str]:
         "cost_upsert": COST_UPSERT_SQL,
         "profitability_corrected": PROFITABILITY_CORRECTED_SQL,
         "fleet_ledger": FLEET_LEDGER_SQL,
+        "schema_drift": SCHEMA_DRIFT_SQL,
         "live_fleet_map": LIVE_FLEET_MAP_SQL,
         "profit_trend": PROFIT_TREND_SQL,
         "cost_revision_log": COST_REVISION_LOG_SQL,
