@@ -21,6 +21,7 @@ from fleetlens.streaming import archive, costs, dedup, earnings, fleet_map, idle
 from fleetlens.streaming.upserts import current_rows
 
 ARCHIVE_STREAM_COLUMNS = ["ingest_id", "vehicle_id"] + [c for c in ARCHIVE_FIELDS if c != "vehicle_id"]
+BACKLOG_BATCH = 128 * 1024 * 1024
 
 
 def _stream_path(root: str, name: str) -> str:
@@ -39,6 +40,16 @@ def _feed_stream(spark: SparkSession, root: str) -> DataFrame:
     return _table_stream(spark, root, "telemetry_feed")
 
 
+def _feed_backlog(spark: SparkSession, root: str, one_file: bool) -> DataFrame:
+    """The feed in micro-batches of one file, or of many files up to ``BACKLOG_BATCH`` bytes.
+
+    Each micro-batch has a fixed cost, in time and in reports to the driver, whatever it holds. Small steps
+    suit a run that is to be stopped on the way; a backlog of many small files is caught up in large ones.
+    """
+    size = {"max_files_per_trigger": 1} if one_file else {"max_bytes_per_trigger": BACKLOG_BATCH}
+    return _table_stream(spark, root, "telemetry_feed", **size)
+
+
 def run_archive(spark: SparkSession, messages: DataFrame, base: str) -> tuple[str, str]:
     """Runs the archive and rejects streams to completion; returns their locations."""
     archive_path, rejects_path = os.path.join(base, "archive"), os.path.join(base, "rejects")
@@ -144,16 +155,16 @@ def cost_drop_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def idle_alert_stream(spark: SparkSession, root: str, threshold_s: float = 600) -> DataFrame:
-    """Idle alerts from the feed replayed one file per micro-batch, with a stop and a restart on the way."""
+    """Idle alerts from the replayed feed, with a stop after the first file and a restart."""
     base = workspace(spark, "idle_alert_stream")
     table = os.path.join(base, "alerts")
 
-    def start() -> StreamingQuery:
-        messages = _table_stream(spark, root, "telemetry_feed", max_files_per_trigger=1)
-        return idle_state.start_idle_alerts(messages, table, base, threshold_s, available_now=True)
+    def start(one_file: bool) -> StreamingQuery:
+        return idle_state.start_idle_alerts(_feed_backlog(spark, root, one_file), table, base, threshold_s,
+                                            available_now=True)
 
-    runner.stop_after_batches(start(), 1)
-    runner.drain(start())
+    runner.stop_after_batches(start(one_file=True), 1)
+    runner.drain(start(one_file=False))
     decoded = decode_telemetry(read_table(spark, root, "telemetry_feed"))
     return idle_state.current_idle_alerts(spark, table, decoded, threshold_s)
 

@@ -13,16 +13,20 @@ from fleetlens.schemas import COST_FILES_SCHEMA, FEED_SCHEMA
 
 
 def read_message_log(spark: SparkSession, folder: str, schema=FEED_SCHEMA,
-                     max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None, file_glob: str | None = None,
+                     max_bytes_per_trigger: int | None = None) -> DataFrame:
     """A landed message log (Parquet files in ``folder``) as a stream; each file is read once.
 
-    ``file_glob`` restricts the stream to matching file names in the folder.
+    ``file_glob`` restricts the stream to matching file names in the folder. A micro-batch takes files up
+    to a number or up to a size in bytes; only one of the two can be set.
     """
     reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(folder)
 
 
@@ -57,10 +61,13 @@ def read_cost_file_folder(spark: SparkSession, path: str) -> DataFrame:
                       F.col("value").alias("body"))
 
 
-def drain(query: StreamingQuery, timeout_s: float = 600) -> None:
-    """Wait for an availableNow query to finish; raise if it failed or did not finish."""
+def drain(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Wait for an availableNow query to finish; raise if it failed or, with a limit, did not finish in time.
+
+    There is no limit by default: a longer log takes longer.
+    """
     finished = query.awaitTermination(timeout_s)
-    if not finished:
+    if timeout_s is not None and not finished:
         query.stop()
         raise TimeoutError(f"streaming query {query.name} did not finish in {timeout_s} s")
     if query.exception() is not None:

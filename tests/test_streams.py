@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.operators import quality, utilization
-from fleetlens.plans import batch
+from fleetlens.plans import batch, streams
 from fleetlens.schemas import FEED_SCHEMA
 from fleetlens.sources import feed as fd
 from fleetlens.streaming import archive, dedup, earnings, idle_state, metrics, runner
@@ -113,3 +113,13 @@ def test_late_event_withdraws_an_alert(spark):
         seen.append([tuple(r) for r in alerts.select(
             F.unix_seconds("run_start"), F.unix_seconds("alert_time"), "idle_seconds").collect()])
     assert seen == [[(0, 700, 700.0)], [(700, 1400, 700.0)]]
+
+
+@pytest.mark.parametrize("job, checkpoint", [("idle_alert_stream", "idle_alerts")])
+def test_backlog_of_small_files_takes_few_batches(spark, data_dir, monkeypatch, tmp_path, job, checkpoint):
+    feed = spark.read.parquet(os.path.join(data_dir, "sf0.001", "telemetry_feed.parquet"))
+    land_in_order(feed, str(tmp_path / "telemetry_feed.parquet"), "ingest_id", 12)
+    monkeypatch.setattr(streams, "workspace", lambda spark, job: str(tmp_path / job))
+    assert getattr(streams, job)(spark, str(tmp_path)).count() > 0
+    commits = tmp_path / job / "_checkpoints" / checkpoint / "commits"
+    assert 2 <= len([name for name in os.listdir(commits) if name.isdigit()]) < 12
