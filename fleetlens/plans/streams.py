@@ -112,12 +112,11 @@ def live_fleet_map(spark: SparkSession, root: str) -> DataFrame:
     base = workspace(spark, "live_fleet_map")
     table = os.path.join(base, "map")
 
-    def start() -> StreamingQuery:
-        messages = _table_stream(spark, root, "telemetry_feed", max_files_per_trigger=1)
-        return fleet_map.start_fleet_map(messages, table, base, available_now=True)
+    def start(one_file: bool) -> StreamingQuery:
+        return fleet_map.start_fleet_map(_feed_backlog(spark, root, one_file), table, base, available_now=True)
 
-    runner.stop_after_batches(start(), 1)
-    runner.drain(start())
+    runner.stop_after_batches(start(one_file=True), 1)
+    runner.drain(start(one_file=False))
     return fleet_map.fleet_map(spark, table)
 
 
