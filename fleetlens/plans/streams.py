@@ -72,17 +72,15 @@ def telemetry_archive_stream(spark: SparkSession, root: str) -> DataFrame:
 def archive_stream_restart(spark: SparkSession, root: str, stops: int = 2) -> DataFrame:
     """The archive stream stopped and restarted from its checkpoint, then run to the end.
 
-    The feed is replayed one file per micro-batch; each attempt is stopped after its first
-    batch, and a final run drains the rest.
+    Each attempt takes one file per micro-batch and is stopped after its first batch; a final run
+    drains the rest in large batches.
     """
     base = workspace(spark, "archive_stream_restart")
     archive_path = os.path.join(base, "archive")
     for _ in range(stops):
-        messages = _table_stream(spark, root, "telemetry_feed", max_files_per_trigger=1)
-        query = archive.start_archive(messages, archive_path, base, available_now=True)
+        query = archive.start_archive(_feed_backlog(spark, root, True), archive_path, base, available_now=True)
         runner.stop_after_batches(query, 1)
-    messages = _table_stream(spark, root, "telemetry_feed", max_files_per_trigger=1)
-    runner.drain(archive.start_archive(messages, archive_path, base, available_now=True))
+    runner.drain(archive.start_archive(_feed_backlog(spark, root, False), archive_path, base, available_now=True))
     return read_archive(spark, archive_path)
 
 

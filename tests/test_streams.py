@@ -115,7 +115,8 @@ def test_late_event_withdraws_an_alert(spark):
     assert seen == [[(0, 700, 700.0)], [(700, 1400, 700.0)]]
 
 
-@pytest.mark.parametrize("job, checkpoint", [("idle_alert_stream", "idle_alerts"), ("live_fleet_map", "fleet_map")])
+@pytest.mark.parametrize("job, checkpoint", [("idle_alert_stream", "idle_alerts"), ("live_fleet_map", "fleet_map"),
+                                             ("archive_stream_restart", "archive")])
 def test_backlog_of_small_files_takes_few_batches(spark, data_dir, monkeypatch, tmp_path, job, checkpoint):
     feed = spark.read.parquet(os.path.join(data_dir, "sf0.001", "telemetry_feed.parquet"))
     land_in_order(feed, str(tmp_path / "telemetry_feed.parquet"), "ingest_id", 12)
