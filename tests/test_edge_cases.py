@@ -189,3 +189,17 @@ def test_number_all_matches_row_number(spark):
     rows = numbered.orderBy("row_no").collect()
     assert [r.row_no for r in rows] == list(range(1, 5001))
     assert [r.k for r in rows] == sorted(r.k for r in rows)
+
+
+def test_events_are_dealt_out_before_grouping(spark):
+    """Made-up copies of one event: zeros of either sign and NaN are equal, and no file's rows are grouped first."""
+    from fleetlens.operators.quality import telemetry_dedup
+    from fleetlens.schemas import ARCHIVE_SCHEMA
+    values = "'v', null, null, {0}, double('NaN'), 0.0D, 'idle', 0.0D, null, 1.0D, 1, timestamp_seconds({1})"
+    rows = spark.sql(f"select {values.format('-0.0D', 9)} union all select {values.format('0.0D', 5)}").toDF(
+        "vehicle_id", "trip_id", "driver_id", "lat", "lon", "speed", "status", "fare", "zone", "timestamp", "sim_day",
+        "ingested_at")
+    found = telemetry_dedup(rows.select(*spark.createDataFrame([], ARCHIVE_SCHEMA).columns))
+    assert [r[0] for r in found.selectExpr("unix_seconds(ingested_at)").collect()] == [5]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange"):]
