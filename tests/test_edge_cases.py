@@ -203,3 +203,14 @@ def test_events_are_dealt_out_before_grouping(spark):
     assert [r[0] for r in found.selectExpr("unix_seconds(ingested_at)").collect()] == [5]
     plan = found._jdf.queryExecution().sparkPlan().toString()
     assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange"):]
+
+
+def test_pickups_ask_only_cells_that_can_hold_near_vehicles(spark):
+    """Of the 27 cubes around a point most lie in the sky, in the ground or too far away."""
+    from fleetlens.operators import supply
+    cubes = spark.range(1000).selectExpr("id * 0.17 - 85 as lat", "id * 0.35 - 175 as lon").select(
+        "lat", "lon", *supply._cell(2.0))
+    for axis in "xyz":
+        cubes = cubes.withColumn("step", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1)))).withColumn(
+            axis, F.col(axis) + F.col("step"))
+    assert 5000 < cubes.where(supply._can_hold_near(2.0)).count() < 16000
